@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtrack.sources.tables import broadcast_bounded
 
 
 def trial_days(trials: DataFrame) -> DataFrame:
@@ -35,7 +34,7 @@ def attach_trial_id(reads: DataFrame, trials: DataFrame, out: str = "trial") ->
     The calendar must be free of overlaps (see ``validate_calendar``), so each
     read matches at most one trial and the row count is kept.
     """
-    days = broadcast_bounded(trial_days(trials))
+    days = trial_days(trials)
     joined = reads.join(
         days,
         (F.to_date(reads["ts"]) == days["_iv_day"])
@@ -50,5 +49,5 @@ def attach_trial_columns(df: DataFrame, trials: DataFrame, key: str = "trial", p
     """Left join trial attributes by trial id (calendar copies already collapsed)."""
     cols = [c for c in trials.columns if c != "trial"]
     dim = trials.select(F.col("trial").alias("_dim_trial"), *[F.col(c).alias(prefix + c) for c in cols])
-    dim = broadcast_bounded(dim)
+    dim = dim
     return df.join(dim, df[key] == dim["_dim_trial"], "left").drop("_dim_trial")

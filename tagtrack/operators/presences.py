@@ -22,22 +22,39 @@ from pyspark.sql import functions as F
 
 from tagtrack.functions.categories import category, cull
 from tagtrack.functions.timecols import seconds_between
+from tagtrack.operators.sessions import BUCKET, LOCAL, number_pieces
 from tagtrack.operators.intervals import attach_trial_columns
 from tagtrack.rules import ATTEMPT_RATE, StudyRules
-from tagtrack.sources.tables import broadcast_bounded
 
 def _presence():
     return Window.partitionBy("tag", "presence")
 
 
-def presence_cells(sessionized: DataFrame) -> DataFrame:
-    return sessionized.groupBy("tag", "presence", "configuration", "flow", "antenna").agg(
+def presence_cells(marked: DataFrame) -> DataFrame:
+    """Cells of presences from reads marked by ``mark_starts``.
+
+    Reads are first reduced per (tag, bucket, local start count, configuration,
+    flow, antenna); presence numbers are resolved on those pieces, and pieces
+    of one presence from different buckets are merged.
+    """
+    pieces = marked.groupBy("tag", BUCKET, LOCAL, "configuration", "flow", "antenna").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.min_by("trial", "ts").alias("first_trial"),
         F.max_by("trial", "ts").alias("last_trial"),
     )
+    return (
+        number_pieces(pieces)
+        .groupBy("tag", "presence", "configuration", "flow", "antenna")
+        .agg(
+            F.sum("n").alias("n"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.min_by("first_trial", "first_ts").alias("first_trial"),
+            F.max_by("last_trial", "last_ts").alias("last_trial"),
+        )
+    )
 
 
 def _with_presence_columns(cells: DataFrame, rules: StudyRules) -> DataFrame:
@@ -96,7 +113,7 @@ def cell_rule(rules: StudyRules, pairs: DataFrame | None = None):
 
 
 def _mark_pairs(cells: DataFrame, pairs: DataFrame) -> DataFrame:
-    flagged = broadcast_bounded(pairs.select("tag", "configuration", F.lit(True).alias("_pair")))
+    flagged = pairs.select("tag", "configuration", F.lit(True).alias("_pair"))
     return cells.join(flagged, ["tag", "configuration"], "left")
 
 

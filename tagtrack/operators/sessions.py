@@ -3,12 +3,21 @@
 Every step needs a tag's reads in time order, which a plain
 ``Window.partitionBy('tag')`` would put into one task per tag. A reference
 tag or a fish stuck on an antenna can hold a large share of all reads, so the
-reads are instead partitioned by (tag, time bucket). Inside a bucket, lag and
-running functions work as usual; the little that crosses a bucket boundary
-(the previous read, the last known trial, the count of earlier presence
-starts) comes from one summary row per (tag, bucket), combined over the tag's
-buckets. A bucket holds at most what one reader can log for one tag in
-``bucket_s`` seconds, so no task grows with the data.
+reads are partitioned by (tag, time bucket) instead. A bucket holds at most
+what the readers can log for one tag in ``bucket_s`` seconds, so no task grows
+with the data.
+
+What crosses a bucket boundary is small: the tag's previous read and its
+last known trial. A cheap aggregation of the raw reads gives one summary row
+per (tag, bucket); each summary is handed to the tag's next bucket as a
+*handoff row* that sorts before that bucket's reads. Reads and handoff rows go
+through a single shuffle and sort, and one window pass gives every read its
+lag, antenna step and carried trial with no join back onto the reads.
+
+Presence numbers need the count of presence starts in earlier buckets. Each
+read gets ``_local``, the running count of starts inside its bucket; the
+global number is resolved later on the much smaller per-presence aggregates
+(``presence_offsets``), or joined onto the reads for read-level outputs.
 
 Reads are ordered by (ts, source_file, line_no); two reads of one tag at the
 same instant keep their file and line order.
@@ -24,9 +33,13 @@ from tagtrack.operators.intervals import attach_trial_columns, attach_trial_id
 from tagtrack.rules import ATTEMPT_RATE, StudyRules
 
 ORDER = ("ts", "source_file", "line_no")
-_B = "_bucket"
+BUCKET = "_bucket"
+LOCAL = "_local"
+TRIAL_ATTRIBUTES = ("flow", "configuration", "date", "trial_start", "trial_stop", "t_start_attempt_rate", "temp")
+
+
 def _in_bucket():
-    return Window.partitionBy("tag", _B).orderBy(*ORDER)
+    return Window.partitionBy("tag", BUCKET).orderBy(*ORDER)
 
 
 def _running():
@@ -34,13 +47,35 @@ def _running():
 
 
 def _buckets():
-    return Window.partitionBy("tag").orderBy(_B)
+    return Window.partitionBy("tag").orderBy(BUCKET)
 
 
 def _earlier_buckets():
     return _buckets().rowsBetween(Window.unboundedPreceding, -1)
 
-TRIAL_ATTRIBUTES = ("flow", "configuration", "date", "trial_start", "trial_stop", "t_start_attempt_rate", "temp")
+
+def _handoff_rows(r: DataFrame, with_trials: bool) -> DataFrame:
+    """For each (tag, bucket) after the tag's first: the previous read and the last known trial."""
+    aggs = [F.max(F.struct(*ORDER, "antenna")).alias("_last")]
+    if with_trials:
+        # The containing trial depends on the time only, so ties on ts agree.
+        aggs.append(F.max_by("_own_trial", F.when(F.col("_own_trial").isNotNull(), F.col("ts"))).alias("_last_trial"))
+    s = r.groupBy("tag", BUCKET).agg(*aggs)
+    handed = [F.lag("_last").over(_buckets()).alias("_prev")]
+    if with_trials:
+        handed.append(F.last("_last_trial", ignorenulls=True).over(_earlier_buckets()).alias("_carry"))
+    s = s.select("tag", BUCKET, *handed).where(F.col("_prev").isNotNull())
+    cols = [
+        F.col("_prev.source_file").alias("source_file"),
+        F.col("_prev.line_no").alias("line_no"),
+        F.col("tag"),
+        F.col("_prev.antenna").alias("antenna"),
+        F.col("_prev.ts").alias("ts"),
+        F.col(BUCKET),
+    ]
+    if with_trials:
+        cols.append(F.col("_carry").alias("_own_trial"))
+    return s.select(*cols, F.lit(True).alias("_handoff"))
 
 
 def detection_lags(
@@ -52,58 +87,35 @@ def detection_lags(
 
     ``reads`` holds source_file, line_no, tag, antenna and ts with tag and ts
     not null. Repeated loads of one (source_file, line_no) are collapsed here.
-    With ``trials`` (copies collapsed, no overlaps), each read gets the trial
+    With ``trials`` (copies collapsed, no overlaps) each read gets the trial
     containing it; a read in no trial takes the trial of the tag's nearest
     earlier read that has one (``filled``), unless ``rules.fill_unmatched`` is
-    off. Trial attributes are attached by trial id. Output keeps ``_bucket``
-    for ``sessionize``.
+    off. Other tags never lend a trial. The output keeps ``_bucket``.
     """
-    r = reads.select("source_file", "line_no", "tag", "antenna", "ts").withColumn(_B, time_bucket("ts", rules.bucket_s))
+    r = reads.select("source_file", "line_no", "tag", "antenna", "ts").withColumn(
+        BUCKET, time_bucket("ts", rules.bucket_s)
+    )
     with_trials = trials is not None
     if with_trials:
         r = attach_trial_id(r, trials, out="_own_trial")
+    r = r.withColumn("_handoff", F.lit(False)).unionByName(_handoff_rows(r, with_trials))
 
-    copy = (F.lag("source_file").over(_in_bucket()) == F.col("source_file")) & (
-        F.lag("line_no").over(_in_bucket()) == F.col("line_no")
-    )
+    w = _in_bucket()
+    copy = (F.lag("source_file").over(w) == F.col("source_file")) & (F.lag("line_no").over(w) == F.col("line_no"))
     r = r.withColumn("_copy", F.coalesce(copy, F.lit(False))).where(~F.col("_copy")).drop("_copy")
-    r = r.withColumn("_prev_ts", F.lag("ts").over(_in_bucket())).withColumn(
-        "_prev_antenna", F.lag("antenna").over(_in_bucket())
+    r = r.withColumn("lag_s", seconds_between(F.lag("ts").over(w), F.col("ts"))).withColumn(
+        "antenna_step", F.col("antenna") - F.lag("antenna").over(w)
     )
-    carried = ["_local_trial"] if with_trials else []
     if with_trials:
-        r = r.withColumn("_local_trial", F.last("_own_trial", ignorenulls=True).over(_running()))
-
-    # One row per (tag, bucket): its last read, then what earlier buckets hand on.
-    summary = r.groupBy("tag", _B).agg(F.max(F.struct(*ORDER, "antenna", *carried)).alias("_last"))
-    handed = [
-        F.lag("_last.ts").over(_buckets()).alias("_bucket_prev_ts"),
-        F.lag("_last.antenna").over(_buckets()).alias("_bucket_prev_antenna"),
-    ]
-    if with_trials:
-        handed.append(F.last("_last._local_trial", ignorenulls=True).over(_earlier_buckets()).alias("_carry_trial"))
-    summary = summary.select("tag", _B, *handed)
-
-    r = r.join(summary, ["tag", _B])
-    first_in_bucket = F.col("_prev_ts").isNull()
-    prev_ts = F.when(first_in_bucket, F.col("_bucket_prev_ts")).otherwise(F.col("_prev_ts"))
-    prev_antenna = F.when(first_in_bucket, F.col("_bucket_prev_antenna")).otherwise(F.col("_prev_antenna"))
-    r = r.withColumn("lag_s", seconds_between(prev_ts, F.col("ts"))).withColumn(
-        "antenna_step", F.col("antenna") - prev_antenna
-    )
-    r = r.drop("_prev_ts", "_prev_antenna", "_bucket_prev_ts", "_bucket_prev_antenna")
+        own = F.col("_own_trial")
+        carried = F.last("_own_trial", ignorenulls=True).over(_running())
+        r = r.withColumn("trial", carried if rules.fill_unmatched else own).withColumn(
+            "filled", own.isNull() & F.col("trial").isNotNull()
+        )
+    r = r.where(~F.col("_handoff")).drop("_handoff")
     if not with_trials:
         return r
-
-    if rules.fill_unmatched:
-        trial = F.coalesce(F.col("_local_trial"), F.col("_carry_trial"))
-    else:
-        trial = F.col("_own_trial")
-    r = (
-        r.withColumn("trial", trial)
-        .withColumn("filled", F.col("_own_trial").isNull() & trial.isNotNull())
-        .drop("_own_trial", "_local_trial", "_carry_trial")
-    )
+    r = r.drop("_own_trial")
     return attach_trial_columns(r, trials.select("trial", *TRIAL_ATTRIBUTES))
 
 
@@ -112,14 +124,14 @@ def resting_flag(rules: StudyRules = ATTEMPT_RATE) -> Column:
 
     Any null input makes it false.
     """
+    if rules.resting_configuration is None:
+        return F.lit(False)
     cond = (
         (F.col("lag_s") > F.lit(rules.gap_s))
         & F.col("antenna_step").between(-rules.resting_step, rules.resting_step)
         & (F.col("antenna") != F.lit(rules.entrance_antenna))
+        & (F.col("configuration") == F.lit(rules.resting_configuration))
     )
-    if rules.resting_configuration is None:
-        return F.lit(False)
-    cond = cond & (F.col("configuration") == F.lit(rules.resting_configuration))
     return F.coalesce(cond, F.lit(False))
 
 
@@ -127,37 +139,65 @@ def flag_false_attempts(lagged: DataFrame, rules: StudyRules = ATTEMPT_RATE) ->
     return lagged.withColumn("false_attempt", resting_flag(rules))
 
 
-def sessionize(lagged: DataFrame, rules: StudyRules = ATTEMPT_RATE, bridge_resting: bool = True) -> DataFrame:
-    """Number each tag's presences 1, 2, ... over the whole input.
+def mark_starts(lagged: DataFrame, rules: StudyRules = ATTEMPT_RATE, bridge_resting: bool = True) -> DataFrame:
+    """Flag presence starts and count them within each (tag, bucket) as ``_local``.
 
     A read starts a presence when it is the tag's first read or its silence is
     strictly longer than ``rules.gap_s`` and (with ``bridge_resting``) it is
-    not a resting fish. Every read carries the number of the latest start at or
-    before it.
+    not a resting fish; a gap of exactly ``gap_s`` continues the presence.
     """
-    df = lagged if "false_attempt" in lagged.columns or not bridge_resting else flag_false_attempts(lagged, rules)
+    df = lagged
     long_gap = F.col("lag_s") > F.lit(rules.gap_s)
     if bridge_resting:
+        if "false_attempt" not in df.columns:
+            df = flag_false_attempts(df, rules)
         long_gap = long_gap & ~F.col("false_attempt")
     df = df.withColumn("is_start", F.col("lag_s").isNull() | long_gap)
-    df = df.withColumn("_local_n", F.sum(F.col("is_start").cast("int")).over(_running()))
-    offsets = (
-        df.groupBy("tag", _B)
-        .agg(F.sum(F.col("is_start").cast("int")).alias("_n"))
-        .select("tag", _B, F.coalesce(F.sum("_n").over(_earlier_buckets()), F.lit(0)).alias("_offset"))
+    return df.withColumn(LOCAL, F.sum(F.col("is_start").cast("int")).over(_running()))
+
+
+def presence_offsets(marked: DataFrame) -> DataFrame:
+    """Per (tag, bucket): the number of presence starts in the tag's earlier buckets.
+
+    The largest ``_local`` of a bucket is its count of starts.
+    """
+    return (
+        marked.groupBy("tag", BUCKET)
+        .agg(F.max(LOCAL).alias("_starts"))
+        .select("tag", BUCKET, F.coalesce(F.sum("_starts").over(_earlier_buckets()), F.lit(0)).alias("_offset"))
     )
-    df = df.join(offsets, ["tag", _B])
-    return df.withColumn("presence", (F.col("_offset") + F.col("_local_n")).cast("int")).drop("_offset", "_local_n")
 
 
-def sessionized_reads(
-    detections: DataFrame,
-    trials: DataFrame,
-    excluded_tags: DataFrame,
-    rules: StudyRules = ATTEMPT_RATE,
-) -> DataFrame:
-    """Readable, non-excluded reads with lags, trial columns, resting flag and presence number."""
-    from tagtrack.sources.tables import attempt_reads
+def number_presences(marked: DataFrame) -> DataFrame:
+    """Attach the global presence number (1, 2, ... per tag) to reads carrying tag, _bucket and _local.
 
-    lagged = detection_lags(attempt_reads(detections, excluded_tags), trials, rules)
-    return sessionize(flag_false_attempts(lagged, rules), rules)
+    Rows before a bucket's first start continue the tag's previous presence.
+    """
+    df = marked.join(presence_offsets(marked), ["tag", BUCKET])
+    return df.withColumn("presence", (F.col("_offset") + F.col(LOCAL)).cast("int")).drop("_offset")
+
+
+def number_pieces(pieces: DataFrame) -> DataFrame:
+    """Presence numbers for per-bucket aggregates (tag, _bucket, _local, ...) with windows over each tag.
+
+    After reads are reduced to pieces, a tag holds a few rows per presence and
+    bucket, bounded by its time span rather than its read count, so the tag
+    fits one window partition. Every piece gets the starts of the tag's
+    buckets up to its own (a range frame over the bucket), minus its own
+    bucket's starts, plus its local count.
+    """
+    in_bucket = Window.partitionBy("tag", BUCKET)
+    first_of_bucket = F.row_number().over(in_bucket.orderBy(LOCAL)) == 1
+    through_bucket = Window.partitionBy("tag").orderBy(BUCKET).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    df = pieces.withColumn("_starts", F.max(LOCAL).over(in_bucket)).withColumn(
+        "_first", first_of_bucket
+    )
+    df = df.withColumn("_through", F.sum(F.when(F.col("_first"), F.col("_starts")).otherwise(0)).over(through_bucket))
+    return df.withColumn(
+        "presence", (F.col("_through") - F.col("_starts") + F.col(LOCAL)).cast("int")
+    ).drop("_starts", "_first", "_through")
+
+
+def sessionize(lagged: DataFrame, rules: StudyRules = ATTEMPT_RATE, bridge_resting: bool = True) -> DataFrame:
+    """Read-level presences: every read with ``is_start`` and its presence number."""
+    return number_presences(mark_starts(lagged, rules, bridge_resting)).drop(LOCAL)

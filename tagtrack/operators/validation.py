@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtrack.operators.intervals import trial_days
-from tagtrack.sources.tables import TRIAL_COLUMNS, broadcast_bounded, distinct_trials
+from tagtrack.sources.tables import TRIAL_COLUMNS, distinct_trials
 
 BLOCKING_PROBLEMS = ("conflict", "empty", "overlap")
 
@@ -36,7 +36,7 @@ def validate_calendar(trials: DataFrame, calendar: str) -> DataFrame:
     single = [repeat, conflict, empty]
     days = trial_days(t.select("trial", "trial_start", "trial_stop").distinct())
     a = days.select(*[F.col(c).alias("a" + c) for c in days.columns])
-    b = broadcast_bounded(days.select(*[F.col(c).alias("b" + c) for c in days.columns]))
+    b = days.select(*[F.col(c).alias("b" + c) for c in days.columns])
     pairs = (
         a.join(
             b,
@@ -95,10 +95,8 @@ def usable_register(fish: DataFrame) -> DataFrame:
 def validate_roster(roster: DataFrame, trials: DataFrame, fish: DataFrame, buffers=("SDB", "MDB", "EDB")) -> DataFrame:
     """Roster pairs with a problem: repeated, unknown trial, buffer trial or unregistered fish."""
     pairs = roster.groupBy("tag", "trial").agg(F.count(F.lit(1)).alias("copies"))
-    cal = broadcast_bounded(
-        trials.select("trial", "flow").distinct().groupBy("trial").agg(
-            F.max(F.col("flow").isin(*buffers).cast("int")).alias("_buffer")
-        )
+    cal = trials.select("trial", "flow").distinct().groupBy("trial").agg(
+        F.max(F.col("flow").isin(*buffers).cast("int")).alias("_buffer")
     )
     known_fish = fish.select("tag").distinct().withColumn("_registered", F.lit(True))
     r = pairs.join(cal, "trial", "left").join(known_fish, "tag", "left")

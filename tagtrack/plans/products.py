@@ -13,7 +13,6 @@ from tagtrack.plans.study import Study, attempts, open_study
 from tagtrack.rules import ATTEMPT_RATE, DMAX, VIDEO, StudyRules
 from tagtrack.session import run_folder
 from tagtrack.sources.sinks import write_and_reload
-from tagtrack.sources.tables import broadcast_bounded
 
 DMAX_EXTRA = ("max_antenna", "tdmax_s", "duration_s")
 
@@ -31,7 +30,7 @@ def max_ascent_table(study: Study, rules: StudyRules = DMAX) -> DataFrame:
     )
     best = Window.partitionBy("tag", "trial").orderBy(F.desc("max_antenna"), F.asc("trial_attempt"))
     top = rows.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") == 1).drop("_rank")
-    antennas = broadcast_bounded(study.table("antennas").select(F.col("antenna").alias("_a"), "distance_m"))
+    antennas = study.table("antennas").select(F.col("antenna").alias("_a"), "distance_m")
     return top.join(antennas, top["max_antenna"] == antennas["_a"], "left").drop("_a")
 
 
@@ -44,7 +43,7 @@ VIDEO_COLUMNS = (
 def video_clip_table(study: Study, rules: StudyRules = VIDEO, configurations=(0, 212, 333)) -> DataFrame:
     """Category 0 attempts as clips, offset in whole seconds (halves to even) from the recording start."""
     a = attempts(study, rules)
-    cams = broadcast_bounded(study.table("cameras").select("trial", "video_start"))
+    cams = study.table("cameras").select("trial", "video_start")
     clips = a.join(cams, "trial").select(
         *[c for c in VIDEO_COLUMNS if c not in ("start_offset_s", "end_offset_s")],
         F.bround(seconds_between("video_start", "attempt_start"), 0).alias("start_offset_s"),

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtrack.operators.presences import kept_cells, measure_attempts, presence_cells
-from tagtrack.operators.sessions import detection_lags, flag_false_attempts, sessionize
+from tagtrack.operators.sessions import detection_lags, flag_false_attempts, mark_starts, sessionize
 from tagtrack.operators.validation import checked_calendar, validate_fish_register
 from tagtrack.rules import ATTEMPT_RATE, StudyRules
 from tagtrack.sources.tables import attempt_reads, excluded_pairs, read_table
@@ -75,8 +75,12 @@ def sessionized(study: Study, rules: StudyRules = ATTEMPT_RATE) -> DataFrame:
     return sessionize(lagged_reads(study, rules), rules)
 
 
+def marked(study: Study, rules: StudyRules = ATTEMPT_RATE) -> DataFrame:
+    return mark_starts(lagged_reads(study, rules), rules)
+
+
 def cells(study: Study, rules: StudyRules = ATTEMPT_RATE) -> DataFrame:
-    return presence_cells(sessionized(study, rules))
+    return presence_cells(marked(study, rules))
 
 
 def attempts(study: Study, rules: StudyRules = ATTEMPT_RATE) -> DataFrame:

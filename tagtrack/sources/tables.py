@@ -3,6 +3,11 @@
 Tables are Parquet datasets named after their role (``detections``,
 ``trials``, ``roster`` ...). Cleaning is declarative so Catalyst pushes the
 filters and column pruning down to the scan.
+
+Small tables (calendar, cameras, antennas, exclusions) are joined without
+broadcast hints: Spark broadcasts a side only when its estimated size is under
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks the
+real size at run time; larger sides fall back to a shuffle join.
 """
 
 from __future__ import annotations
@@ -16,20 +21,11 @@ TRIAL_COLUMNS = (
     "trial", "trial_start", "trial_stop", "t_start_attempt_rate", "date", "flow", "configuration", "temp",
 )
 
-# Dimension tables are broadcast only when a count proves them this small.
-DIMENSION_ROW_LIMIT = 2_000_000
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Load one study table stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def broadcast_bounded(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for a side whose row count is checked; larger sides are left to the planner."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def readable_reads(detections: DataFrame) -> DataFrame:
     """Reads with a tag and a time, keyed by (source_file, line_no); copies are not yet collapsed."""
     return detections.where(F.col("tag").isNotNull() & F.col("ts").isNotNull()).select(*READ_COLUMNS)
@@ -52,7 +48,7 @@ def excluded_pairs(excluded_tags: DataFrame) -> DataFrame:
 
 def drop_excluded_tags(reads: DataFrame, excluded_tags: DataFrame) -> DataFrame:
     """Remove reads of tags excluded everywhere, before any shuffle of the reads."""
-    return reads.join(broadcast_bounded(excluded_everywhere(excluded_tags)), "tag", "left_anti")
+    return reads.join(excluded_everywhere(excluded_tags), "tag", "left_anti")
 
 
 def attempt_reads(detections: DataFrame, excluded_tags: DataFrame) -> DataFrame:
