@@ -136,6 +136,9 @@ def resting_flag(rules: StudyRules = ATTEMPT_RATE) -> Column:
 
 
 def flag_false_attempts(lagged: DataFrame, rules: StudyRules = ATTEMPT_RATE) -> DataFrame:
+    """Add ``false_attempt``; reads without trial columns have no configuration and are never resting."""
+    if "configuration" not in lagged.columns:
+        return lagged.withColumn("false_attempt", F.lit(False))
     return lagged.withColumn("false_attempt", resting_flag(rules))
 
 
