@@ -67,3 +67,20 @@ def distinct_trials(trials: DataFrame) -> DataFrame:
 
 def distinct_roster(roster: DataFrame) -> DataFrame:
     return roster.select("tag", "trial").distinct()
+
+
+_TYPES = {
+    "string": "StringType", "int": "IntegerType", "bigint": "LongType", "double": "DoubleType",
+    "boolean": "BooleanType", "timestamp_ntz": "TimestampNTZType", "date": "DateType",
+}
+
+
+def ddl_schema(ddl: str):
+    """A StructType from 'name type, ...' text, without needing a session."""
+    from pyspark.sql import types as T
+
+    fields = []
+    for part in ddl.split(","):
+        name, kind = part.split()
+        fields.append(T.StructField(name, getattr(T, _TYPES[kind])()))
+    return T.StructType(fields)
