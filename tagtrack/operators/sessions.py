@@ -119,15 +119,15 @@ def detection_lags(
     return attach_trial_columns(r, trials.select("trial", *TRIAL_ATTRIBUTES))
 
 
-def resting_flag(rules: StudyRules = ATTEMPT_RATE) -> Column:
+def resting_flag(rules: StudyRules = ATTEMPT_RATE, gap: Column | None = None) -> Column:
     """True for a read whose long silence comes from a fish resting between antennas.
 
-    Any null input makes it false.
+    ``gap`` overrides ``rules.gap_s`` with a per-row threshold. Any null input makes it false.
     """
     if rules.resting_configuration is None:
         return F.lit(False)
     cond = (
-        (F.col("lag_s") > F.lit(rules.gap_s))
+        (F.col("lag_s") > (F.lit(rules.gap_s) if gap is None else gap))
         & F.col("antenna_step").between(-rules.resting_step, rules.resting_step)
         & (F.col("antenna") != F.lit(rules.entrance_antenna))
         & (F.col("configuration") == F.lit(rules.resting_configuration))
@@ -135,14 +135,16 @@ def resting_flag(rules: StudyRules = ATTEMPT_RATE) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def flag_false_attempts(lagged: DataFrame, rules: StudyRules = ATTEMPT_RATE) -> DataFrame:
+def flag_false_attempts(lagged: DataFrame, rules: StudyRules = ATTEMPT_RATE, gap: Column | None = None) -> DataFrame:
     """Add ``false_attempt``; reads without trial columns have no configuration and are never resting."""
     if "configuration" not in lagged.columns:
         return lagged.withColumn("false_attempt", F.lit(False))
-    return lagged.withColumn("false_attempt", resting_flag(rules))
+    return lagged.withColumn("false_attempt", resting_flag(rules, gap))
 
 
-def mark_starts(lagged: DataFrame, rules: StudyRules = ATTEMPT_RATE, bridge_resting: bool = True) -> DataFrame:
+def mark_starts(
+    lagged: DataFrame, rules: StudyRules = ATTEMPT_RATE, bridge_resting: bool = True, gap: Column | None = None
+) -> DataFrame:
     """Flag presence starts and count them within each (tag, bucket) as ``_local``.
 
     A read starts a presence when it is the tag's first read or its silence is
@@ -150,10 +152,10 @@ def mark_starts(lagged: DataFrame, rules: StudyRules = ATTEMPT_RATE, bridge_rest
     not a resting fish; a gap of exactly ``gap_s`` continues the presence.
     """
     df = lagged
-    long_gap = F.col("lag_s") > F.lit(rules.gap_s)
+    long_gap = F.col("lag_s") > (F.lit(rules.gap_s) if gap is None else gap)
     if bridge_resting:
-        if "false_attempt" not in df.columns:
-            df = flag_false_attempts(df, rules)
+        if gap is not None or "false_attempt" not in df.columns:
+            df = flag_false_attempts(df, rules, gap)
         long_gap = long_gap & ~F.col("false_attempt")
     df = df.withColumn("is_start", F.col("lag_s").isNull() | long_gap)
     return df.withColumn(LOCAL, F.sum(F.col("is_start").cast("int")).over(_running()))

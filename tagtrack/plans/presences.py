@@ -79,3 +79,43 @@ def exclusion_audit(spark: SparkSession, folder: str) -> DataFrame:
     rules = st.spark.createDataFrame([(r,) for r in AUDIT_RULES], "rule string")
     counts = unreadable.unionByName(excluded).unionByName(ruled)
     return rules.join(counts, "rule", "left").select("rule", F.coalesce("reads", F.lit(0)).cast("bigint").alias("reads"))
+
+
+THRESHOLDS_S = (20, 30, 40, 60, 90, 120, 180, 300, 600, 1800)
+
+
+def threshold_sensitivity(spark: SparkSession, folder: str, thresholds=THRESHOLDS_S) -> DataFrame:
+    """Presences, attempts and category 0 attempts when the gap threshold varies.
+
+    Lags do not depend on the threshold, so they are computed once. Each read
+    is then repeated once per threshold, with the threshold folded into the
+    tag key (tag * slots + index); every per-tag step of the chain then keeps
+    the thresholds apart, and the whole sweep is one job.
+    """
+    from tagtrack.operators.presences import kept_cells, measure_attempts, presence_cells
+    from tagtrack.operators.sessions import detection_lags, mark_starts
+    from tagtrack.sources.tables import attempt_reads
+
+    st = open_study(spark, folder)
+    slots = 1 << max(1, (len(thresholds) - 1).bit_length())
+    choices = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(t)).alias("t")) for i, t in enumerate(thresholds)])
+    lagged = detection_lags(attempt_reads(st.detections, st.excluded_tags), st.trials)
+    swept = lagged.select("*", F.explode(choices).alias("_thr")).withColumn(
+        "tag", F.col("tag") * slots + F.col("_thr.i")
+    )
+    marked = mark_starts(swept.drop("false_attempt"), gap=F.col("_thr.t"))
+    cells_ = presence_cells(marked)
+    pairs = excluded_pairs(st.excluded_tags).select(
+        "configuration", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("_i"), "tag"
+    ).select((F.col("tag") * slots + F.col("_i")).alias("tag"), "configuration")
+    att = measure_attempts(kept_cells(cells_, pairs), st.trials)
+    index = (F.col("tag") % slots).cast("int").alias("_i")
+    n_pres = cells_.select("tag", "presence").distinct().groupBy(index).agg(F.count(F.lit(1)).alias("presences"))
+    n_att = att.groupBy(index).agg(
+        F.count(F.lit(1)).alias("attempts"), F.count(F.when(F.col("category") == 0, 1)).alias("category_0")
+    )
+    table = spark.createDataFrame(list(enumerate(thresholds)), "_i int, threshold_s int")
+    return table.join(n_pres, "_i", "left").join(n_att, "_i", "left").select(
+        "threshold_s",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("presences", "attempts", "category_0")],
+    )
