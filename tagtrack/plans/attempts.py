@@ -9,6 +9,7 @@ from tagtrack.operators.presences import ATTEMPT_METRIC_COLUMNS
 from tagtrack.operators.survival import censored_tails as tails_of
 from tagtrack.operators.survival import risk_intervals as intervals_of
 from tagtrack.operators.survival import roster_non_attempters as non_attempters_of
+from tagtrack.plans.chain_sql import REGISTER_CTES, attempt_ctes, chain_ctes
 from tagtrack.plans.study import Study, attempts, open_study
 from tagtrack.rules import DMAX
 
@@ -196,3 +197,74 @@ def trial_participation(spark: SparkSession, folder: str) -> DataFrame:
         "trial", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                    for c in ("rostered", "rostered_attempting", "unrostered_attempting")]
     )
+
+
+_ATT = f"WITH {chain_ctes()}{attempt_ctes()}"
+
+UNROSTERED_ATTEMPTS_SQL = f"""{_ATT}
+SELECT tag, presence, trial, attempt_start, max_antenna FROM att a
+WHERE NOT EXISTS (SELECT 1 FROM roster r WHERE r.tag = a.tag AND r.trial = a.trial)"""
+
+FISH_TRIAL_SUMMARY_SQL = f"""{_ATT}
+SELECT tag, trial, count(*) AS attempts, max(max_antenna) AS max_antenna, sum(duration_s) AS total_duration_s,
+  min(attempt_start) AS first_start, avg(tdmax_s) AS mean_tdmax_s
+FROM att GROUP BY tag, trial"""
+
+SWIM_SPEED_SQL = f"""{_ATT}
+SELECT a.tag, a.presence, a.trial, a.max_antenna, hi.distance_m - lo.distance_m AS distance_m, a.tdmax_s,
+  (hi.distance_m - lo.distance_m) / a.tdmax_s AS speed_m_s
+FROM att a JOIN antennas hi ON hi.antenna = a.max_antenna JOIN antennas lo ON lo.antenna = a.min_antenna
+WHERE a.tdmax_s > 0"""
+
+ANTENNA_EFFICIENCY_SQL = f"""{_ATT},
+ants AS (SELECT DISTINCT tag, presence, antenna FROM kept),
+grid AS (SELECT tag, presence, configuration, max_antenna, min_antenna, unnest(range(2, 12)) AS antenna FROM att),
+passed AS (SELECT * FROM grid WHERE max_antenna > antenna AND min_antenna < antenna)
+SELECT p.configuration, p.antenna, count(*) AS passed, count(x.tag) AS read, count(x.tag) / count(*) AS efficiency
+FROM passed p LEFT JOIN ants x ON x.tag = p.tag AND x.presence = p.presence AND x.antenna = p.antenna
+GROUP BY ALL"""
+
+ATTEMPT_TIME_OF_DAY_SQL = f"""{_ATT}
+SELECT flow, CAST(hour(attempt_start) AS INTEGER) AS hour, count(*) AS attempts, count(DISTINCT tag) AS fish
+FROM att GROUP BY ALL"""
+
+CAMERA_COVERAGE_SQL = f"""{_ATT}
+SELECT a.trial, bool_or(c.video_start IS NOT NULL) AS has_video, count(*) AS attempts,
+  count(*) FILTER (WHERE c.video_start IS NULL OR a.attempt_start <= c.video_start) AS missed
+FROM att a LEFT JOIN cameras c ON c.trial = a.trial WHERE a.category = 0 GROUP BY a.trial"""
+
+_REGISTERED = f"""{_ATT},
+{REGISTER_CTES.strip()},
+ra AS (SELECT att.*, reg.species FROM att JOIN reg USING (tag) WHERE NOT reg.conflict)"""
+
+FASTEST_ASCENTS_SQL = f"""{_REGISTERED},
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY species ORDER BY tdmax_s, attempt_start, tag) AS INTEGER)
+             AS rank
+           FROM ra WHERE max_antenna = 12 AND tdmax_s > 0)
+SELECT species, rank, tag, presence, trial, tdmax_s, attempt_start FROM ranked WHERE rank <= 10"""
+
+ATTEMPT_DURATION_STATS_SQL = f"""{_REGISTERED}
+SELECT species, configuration, count(*) AS attempts, avg(duration_s) AS mean_s, median(duration_s) AS median_s,
+  max(duration_s) AS max_s
+FROM ra GROUP BY ALL"""
+
+PASSAGE_SUCCESS_SQL = f"""{_ATT},
+per_fish AS (SELECT tag, trial, max(CASE WHEN max_antenna = 12 THEN 1 ELSE 0 END) AS top FROM att GROUP BY ALL),
+fish AS (SELECT coalesce(r.tag, p.tag) AS tag, coalesce(r.trial, p.trial) AS trial, p.top
+         FROM (SELECT DISTINCT tag, trial FROM roster) r FULL OUTER JOIN per_fish p
+         ON r.tag = p.tag AND r.trial = p.trial),
+g AS (SELECT trial, count(*) AS fish, count(top) AS attempted, count(*) FILTER (WHERE top = 1) AS reached_top
+      FROM fish GROUP BY trial)
+SELECT g.trial, t.flow, t.configuration, fish, attempted, reached_top, reached_top / fish AS share_top
+FROM g LEFT JOIN trials_d t ON t.trial = g.trial"""
+
+TRIAL_PARTICIPATION_SQL = f"""{_ATT},
+ros AS (SELECT DISTINCT tag, trial FROM roster),
+tried AS (SELECT DISTINCT tag, trial FROM att)
+SELECT t.trial,
+  (SELECT count(*) FROM ros WHERE ros.trial = t.trial) AS rostered,
+  (SELECT count(*) FROM ros JOIN tried USING (tag, trial) WHERE ros.trial = t.trial) AS rostered_attempting,
+  (SELECT count(*) FROM tried WHERE tried.trial = t.trial
+     AND NOT EXISTS (SELECT 1 FROM ros WHERE ros.tag = tried.tag AND ros.trial = tried.trial))
+     AS unrostered_attempting
+FROM (SELECT DISTINCT trial FROM trials) t"""

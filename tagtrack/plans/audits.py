@@ -10,6 +10,7 @@ from tagtrack.operators.intervals import attach_trial_id
 from tagtrack.operators.validation import validate_calendar as calendar_problems
 from tagtrack.operators.validation import validate_fish_register as clean_register
 from tagtrack.operators.validation import validate_roster as roster_problems
+from tagtrack.plans.chain_sql import REGISTER_CTES
 from tagtrack.plans.study import open_study
 from tagtrack.session import run_folder
 from tagtrack.sources.sinks import write_and_reload
@@ -193,3 +194,109 @@ def validate_roster(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "roster"), distinct_trials(read_table(spark, folder, "trials")),
         read_table(spark, folder, "fish"),
     )
+
+
+DUPLICATE_READS_REPORT_SQL = """
+SELECT source_file, count(*) AS rows, count(DISTINCT line_no) AS distinct_reads,
+  count(*) - count(DISTINCT line_no) AS repeated_rows, count(DISTINCT loaded_at) AS loads
+FROM detections GROUP BY source_file HAVING count(*) > count(DISTINCT line_no)"""
+
+SIMULTANEOUS_READS_SQL = """
+WITH d AS (SELECT DISTINCT source_file, line_no, tag, antenna, ts FROM detections
+           WHERE tag IS NOT NULL AND ts IS NOT NULL)
+SELECT tag, ts, count(*) AS n_reads, list_sort(list(DISTINCT antenna)) AS antennas
+FROM d GROUP BY tag, ts HAVING count(DISTINCT antenna) >= 2"""
+
+LATE_LOADS_SQL = """
+SELECT source_file, loaded_at, min(ts) AS first_read, max(ts) AS last_read,
+  date_diff('microsecond', max(ts), loaded_at) / 3600e6 AS delay_h
+FROM detections WHERE ts IS NOT NULL GROUP BY source_file, loaded_at
+HAVING date_diff('microsecond', max(ts), loaded_at) / 3600e6 > 72"""
+
+READS_OUTSIDE_TRIALS_SQL = """
+WITH d AS (SELECT DISTINCT source_file, line_no, tag, ts FROM detections WHERE tag IS NOT NULL AND ts IS NOT NULL)
+SELECT CAST(ts AS DATE) AS day, tag, count(*) AS n_outside, min(ts) AS first_ts, max(ts) AS last_ts
+FROM d WHERE NOT EXISTS (SELECT 1 FROM trials t WHERE t.trial_start <= d.ts AND d.ts < t.trial_stop)
+GROUP BY ALL"""
+
+UNREGISTERED_TAGS_SQL = """
+WITH r AS (SELECT tag, count(DISTINCT (source_file, line_no)) AS n_reads, min(ts) AS first_ts, max(ts) AS last_ts
+           FROM detections WHERE tag IS NOT NULL GROUP BY tag),
+ro AS (SELECT tag, count(DISTINCT trial) AS n_trials FROM roster GROUP BY tag),
+tags AS (SELECT tag FROM r UNION SELECT tag FROM ro)
+SELECT t.tag, coalesce(r.n_reads, 0) AS n_reads, coalesce(ro.n_trials, 0) AS n_trials,
+  t.tag IN (SELECT tag FROM excluded_tags WHERE configuration IS NULL) AS excluded, r.first_ts, r.last_ts
+FROM tags t LEFT JOIN r USING (tag) LEFT JOIN ro USING (tag)
+WHERE t.tag NOT IN (SELECT tag FROM fish)"""
+
+FISH_DETECTION_SPAN_SQL = """
+WITH d AS (SELECT DISTINCT source_file, line_no, tag, antenna, ts FROM detections
+           WHERE tag IS NOT NULL AND ts IS NOT NULL)
+SELECT tag, min(ts) AS first_ts, max(ts) AS last_ts, count(DISTINCT CAST(ts AS DATE)) AS days, count(*) AS reads,
+  max(antenna) AS max_antenna
+FROM d GROUP BY tag"""
+
+HOT_TAGS_SQL = """
+WITH p AS (SELECT tag, count(DISTINCT (source_file, line_no)) AS reads FROM detections WHERE tag IS NOT NULL
+           GROUP BY tag),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY reads DESC, tag) AS INTEGER) AS rank,
+        reads / sum(reads) OVER () AS share FROM p)
+SELECT rank, tag, reads, share, tag IN (SELECT tag FROM excluded_tags WHERE configuration IS NULL) AS excluded
+FROM r WHERE rank <= 20"""
+
+ANTENNA_UPTIME_SQL = """
+WITH d AS (SELECT DISTINCT source_file, line_no, antenna, ts FROM detections WHERE ts IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(min(CAST(ts AS DATE)), max(CAST(ts AS DATE)), INTERVAL 1 DAY)) AS DATE)
+           AS day FROM d),
+grid AS (SELECT day, antenna FROM days, antennas),
+used AS (SELECT CAST(ts AS DATE) AS day, antenna, CAST(count(DISTINCT hour(ts)) AS INTEGER) AS active_hours,
+           count(*) AS reads FROM d GROUP BY ALL)
+SELECT g.day, g.antenna, coalesce(u.active_hours, 0) AS active_hours, coalesce(u.reads, 0) AS reads
+FROM grid g LEFT JOIN used u USING (day, antenna)"""
+
+READER_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT source_file, line_no, ts FROM detections WHERE ts IS NOT NULL),
+t AS (SELECT DISTINCT * FROM trials),
+j AS (SELECT d.*, t.trial, t.flow FROM d LEFT JOIN t ON t.trial_start <= d.ts AND d.ts < t.trial_stop),
+n AS (SELECT *, lead(ts) OVER w AS gap_end, lead(trial) OVER w AS next_trial
+      FROM j WINDOW w AS (PARTITION BY source_file ORDER BY ts, line_no))
+SELECT source_file, ts AS gap_start, gap_end, trial, date_diff('microsecond', ts, gap_end) / 3600e6 AS hours
+FROM n WHERE flow IN ('100', '150') AND trial = next_trial AND date_diff('microsecond', ts, gap_end) / 3600e6 > 2"""
+
+HOLDING_TIME_SQL = f"""
+WITH {REGISTER_CTES.strip()},
+t AS (SELECT DISTINCT trial, trial_start FROM trials)
+SELECT r.tag, r.trial, f.capture_date, t.trial_start,
+  date_diff('microsecond', f.capture_date, t.trial_start) / 86400e6 AS holding_days
+FROM (SELECT DISTINCT tag, trial FROM roster) r JOIN t USING (trial) JOIN reg f ON f.tag = r.tag
+WHERE NOT f.conflict"""
+
+
+def _calendar_sql(name: str) -> str:
+    return f"""
+SELECT '{name}' AS calendar, 'repeat' AS problem, trial, CAST(NULL AS BIGINT) AS other FROM (
+  SELECT trial FROM {name}
+  GROUP BY trial, trial_start, trial_stop, t_start_attempt_rate, date, flow, configuration, temp
+  HAVING count(*) > 1) GROUP BY trial
+UNION ALL
+SELECT '{name}', 'conflict', trial, NULL FROM (SELECT DISTINCT * FROM {name}) GROUP BY trial HAVING count(*) > 1
+UNION ALL
+SELECT DISTINCT '{name}', 'empty', trial, NULL FROM {name} WHERE trial_stop <= trial_start
+UNION ALL
+SELECT DISTINCT '{name}', 'overlap', a.trial, b.trial
+FROM (SELECT DISTINCT trial, trial_start, trial_stop FROM {name}) a
+JOIN (SELECT DISTINCT trial, trial_start, trial_stop FROM {name}) b
+  ON a.trial < b.trial AND a.trial_start < b.trial_stop AND b.trial_start < a.trial_stop
+  AND a.trial_stop > a.trial_start AND b.trial_stop > b.trial_start"""
+
+
+VALIDATE_CALENDAR_SQL = _calendar_sql("trials") + "\nUNION ALL" + _calendar_sql("trials_2hr")
+
+VALIDATE_ROSTER_SQL = """
+WITH p AS (SELECT tag, trial, count(*) AS copies FROM roster GROUP BY ALL),
+t AS (SELECT trial, max(CASE WHEN flow IN ('SDB', 'MDB', 'EDB') THEN 1 ELSE 0 END) AS buffer FROM trials
+      GROUP BY trial),
+r AS (SELECT p.*, t.buffer IS NULL AS unknown_trial, coalesce(t.buffer = 1, false) AS buffer_trial,
+        p.tag NOT IN (SELECT tag FROM fish) AS unregistered
+      FROM p LEFT JOIN t USING (trial))
+SELECT * FROM r WHERE copies > 1 OR unknown_trial OR buffer_trial OR unregistered"""

@@ -9,7 +9,7 @@ is a complete query; the chain pieces are shared CTE text.
 from __future__ import annotations
 
 
-def _chain(calendar: str = "trials", gap_s: float = 40.0) -> str:
+def chain_ctes(calendar: str = "trials", gap_s: float = 40.0) -> str:
     """CTEs from raw reads to ``sess`` (one row per read with presence) and ``cls`` (one row per presence)."""
     return f"""
 trials_d AS (SELECT DISTINCT * FROM {calendar}),
@@ -74,7 +74,7 @@ cls AS (
 )"""
 
 
-def _attempts(keep: str = "0, 2, 3, 4, 5, 6, 7", trim: bool = False) -> str:
+def attempt_ctes(keep: str = "0, 2, 3, 4, 5, 6, 7", trim: bool = False) -> str:
     """CTEs from ``sess``/``cls`` to ``att`` (one row per attempt)."""
     trims = ""
     if trim:
@@ -120,7 +120,7 @@ att AS (
 )"""
 
 
-_RISK = """,
+RISK_CTES = """,
 lastatt AS (SELECT *, max(trial_attempt) OVER (PARTITION BY tag, trial) AS mx FROM att),
 rws AS (
   SELECT tag, presence, category, trial, configuration, flow, date, trial_start, trial_stop, t_start_attempt_rate,
@@ -164,7 +164,7 @@ reg AS (
 )"""
 
 
-def _rate(species_filter: str = "AND f.species IN ('R', 'K')") -> str:
+def rate_ctes(species_filter: str = "AND f.species IN ('R', 'K')") -> str:
     """CTEs from ``risk`` to ``rate`` (the attempt-rate rows plus furthest-ascent extras)."""
     return f""",
 ros AS (SELECT DISTINCT tag, trial FROM roster),
@@ -198,43 +198,43 @@ RATE_COLUMNS_SQL = (
     "day_attempt, attempt_start, attempt_stop, event, start_cond1, stop_cond1, start_cond2, stop_cond2, day_interval"
 )
 
-SESSIONIZE_SQL = f"""WITH {_chain()}
+SESSIONIZE_SQL = f"""WITH {chain_ctes()}
 SELECT source_file, line_no, tag, antenna, ts, trial, flow, configuration, presence FROM sess"""
 
-JOIN_TRIALS_INTERVAL_SQL = f"""WITH {_chain()}
+JOIN_TRIALS_INTERVAL_SQL = f"""WITH {chain_ctes()}
 SELECT source_file, line_no, tag, ts, trial, flow, configuration, date, filled FROM r3"""
 
-FLAG_FALSE_ATTEMPTS_SQL = f"""WITH {_chain()}
+FLAG_FALSE_ATTEMPTS_SQL = f"""WITH {chain_ctes()}
 SELECT source_file, line_no, tag, ts, lag_s, false_attempt FROM r4"""
 
-DETECTION_LAGS_SQL = f"""WITH {_chain()}
+DETECTION_LAGS_SQL = f"""WITH {chain_ctes()}
 SELECT source_file, line_no, tag, antenna, ts, lag_s, antenna_step FROM r2"""
 
-PRESENCE_STARTS_SQL = f"""WITH {_chain()}
+PRESENCE_STARTS_SQL = f"""WITH {chain_ctes()}
 SELECT tag, presence, ts, antenna, lag_s FROM sess WHERE is_start"""
 
-CLASSIFY_PRESENCES_SQL = f"""WITH {_chain()}
+CLASSIFY_PRESENCES_SQL = f"""WITH {chain_ctes()}
 SELECT tag, presence, first_configuration, flow_first, flow_last, category, cull, n_reads FROM cls"""
 
-ATTEMPT_METRICS_SQL = f"""WITH {_chain()}{_attempts()}
+ATTEMPT_METRICS_SQL = f"""WITH {chain_ctes()}{attempt_ctes()}
 SELECT tag, presence, category, trial, configuration, flow, date, attempt_start, attempt_stop, duration_s,
   max_antenna, tdmax_s, trial_attempt, day_attempt, event FROM att"""
 
-DMAX_ATTEMPTS_SQL = f"""WITH {_chain("trials_2hr")}{_attempts("0, 2, 3, 5, 6, 7", trim=True)}
+DMAX_ATTEMPTS_SQL = f"""WITH {chain_ctes("trials_2hr")}{attempt_ctes("0, 2, 3, 5, 6, 7", trim=True)}
 SELECT tag, presence, category, trial, attempt_start, attempt_stop, duration_s, max_antenna, tdmax_s, trial_attempt
 FROM att"""
 
-RISK_INTERVALS_SQL = f"""WITH {_chain()}{_attempts()}{_RISK}
+RISK_INTERVALS_SQL = f"""WITH {chain_ctes()}{attempt_ctes()}{RISK_CTES}
 SELECT tag, presence, category, trial, date, trial_attempt, day_attempt, attempt_start, attempt_stop, event,
   start_cond1, stop_cond1 FROM risk"""
 
-ATTEMPT_RATE_SQL = f"""WITH {_chain()}{_attempts()}{_RISK}{_rate()}
+ATTEMPT_RATE_SQL = f"""WITH {chain_ctes()}{attempt_ctes()}{RISK_CTES}{rate_ctes()}
 SELECT {RATE_COLUMNS_SQL} FROM rate"""
 
-ATTEMPT_RATE_ALL_SPECIES_SQL = f"""WITH {_chain()}{_attempts()}{_RISK}{_rate("")}
+ATTEMPT_RATE_ALL_SPECIES_SQL = f"""WITH {chain_ctes()}{attempt_ctes()}{RISK_CTES}{rate_ctes("")}
 SELECT {RATE_COLUMNS_SQL} FROM rate"""
 
-MAX_ASCENT_SQL = f"""WITH {_chain("trials_2hr")}{_attempts("0, 2, 3, 5, 6, 7", trim=True)}{_RISK}{_rate()},
+MAX_ASCENT_SQL = f"""WITH {chain_ctes("trials_2hr")}{attempt_ctes("0, 2, 3, 5, 6, 7", trim=True)}{RISK_CTES}{rate_ctes()},
 best AS (
   SELECT *, row_number() OVER (PARTITION BY tag, trial ORDER BY max_antenna DESC, trial_attempt) AS rn
   FROM rate WHERE category IS NOT NULL AND presence IS NOT NULL
@@ -242,7 +242,7 @@ best AS (
 SELECT {RATE_COLUMNS_SQL}, max_antenna, tdmax_s, duration_s, a.distance_m
 FROM best LEFT JOIN antennas a ON a.antenna = best.max_antenna WHERE rn = 1"""
 
-VIDEO_CLIPS_SQL = f"""WITH {_chain()}{_attempts("0")},
+VIDEO_CLIPS_SQL = f"""WITH {chain_ctes()}{attempt_ctes("0")},
 clips AS (
   SELECT att.*, c.video_start,
     round_even(date_diff('microsecond', c.video_start, attempt_start) / 1e6, 0) AS start_offset_s,
@@ -253,14 +253,14 @@ SELECT tag, presence, attempt_start, attempt_stop, trial, trial_attempt, max_ant
   video_start, start_offset_s, end_offset_s
 FROM clips WHERE start_offset_s > 0 AND duration_s > 0 AND configuration IN (0, 212, 333)"""
 
-CENSORED_TAILS_SQL = f"""WITH {_chain()}{_attempts()},
+CENSORED_TAILS_SQL = f"""WITH {chain_ctes()}{attempt_ctes()},
 lastatt AS (SELECT *, max(trial_attempt) OVER (PARTITION BY tag, trial) AS mx FROM att)
 SELECT tag, trial, category, date, configuration, flow, 0 AS event, attempt_stop AS from_ts, trial_stop AS to_ts,
   date_diff('microsecond', trial_start, attempt_stop) / 6e7 AS start_min,
   date_diff('microsecond', trial_start, trial_stop) / 6e7 AS stop_min
 FROM lastatt WHERE trial_attempt = mx AND category = 0"""
 
-ROSTER_NON_ATTEMPTERS_SQL = f"""WITH {_chain()}{_attempts()}
+ROSTER_NON_ATTEMPTERS_SQL = f"""WITH {chain_ctes()}{attempt_ctes()}
 SELECT r.tag, r.trial, date_diff('microsecond', t.trial_start, t.trial_stop) / 6e7 AS at_risk_min
 FROM (SELECT DISTINCT tag, trial FROM roster) r JOIN trials_d t ON t.trial = r.trial
 WHERE NOT EXISTS (SELECT 1 FROM att a WHERE a.tag = r.tag AND a.trial = r.trial)"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tagtrack.functions.timecols import seconds_between
 from tagtrack.operators.presences import classify_presences as classify
 from tagtrack.operators.presences import ruled_cells
+from tagtrack.plans.chain_sql import chain_ctes
 from tagtrack.plans.study import Study, cells, open_study
 from tagtrack.sources.tables import excluded_everywhere, excluded_pairs
 
@@ -119,3 +120,36 @@ def threshold_sensitivity(spark: SparkSession, folder: str, thresholds=THRESHOLD
         "threshold_s",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("presences", "attempts", "category_0")],
     )
+
+
+CATEGORY_COUNTS_SQL = f"""WITH {chain_ctes()}
+SELECT t.date, c.first_configuration, c.category, count(*) AS n_presences, count(DISTINCT c.tag) AS n_tags
+FROM cls c LEFT JOIN trials_d t ON t.trial = c.first_trial GROUP BY ALL"""
+
+RESIDENCY_TIME_SQL = f"""WITH {chain_ctes()}
+SELECT tag, CAST(start_ts AS DATE) AS day, count(*) AS presences,
+  sum(date_diff('microsecond', start_ts, stop_ts) / 1e6) AS residency_s, sum(n_reads) AS reads
+FROM cls GROUP BY ALL"""
+
+CROSS_TRIAL_ATTEMPTS_SQL = f"""WITH {chain_ctes()}
+SELECT tag, presence, first_trial, last_trial, start_ts, stop_ts, flow_first, flow_last FROM cls WHERE category = 6"""
+
+EXCLUSION_AUDIT_SQL = f"""WITH {chain_ctes()},
+d AS (SELECT DISTINCT source_file, line_no, tag, ts FROM detections),
+ruled AS (
+  SELECT CASE
+    WHEN s.configuration IS DISTINCT FROM c.first_configuration THEN 'configuration_change'
+    WHEN c.category IS NULL OR c.category NOT IN (0, 2, 3, 4, 5, 6, 7) THEN 'category'
+    WHEN EXISTS (SELECT 1 FROM excluded_tags e WHERE e.configuration IS NOT NULL AND e.tag = s.tag
+                 AND e.configuration = s.configuration) THEN 'excluded_tag_configuration'
+    ELSE 'kept' END AS rule
+  FROM sess s JOIN cls c USING (tag, presence)
+),
+all_rules AS (
+  SELECT 'unreadable' AS rule FROM d WHERE tag IS NULL OR ts IS NULL
+  UNION ALL SELECT 'excluded_tag' FROM d WHERE tag IS NOT NULL AND ts IS NOT NULL AND tag IN (SELECT tag FROM excl)
+  UNION ALL SELECT rule FROM ruled
+),
+names AS (SELECT unnest(['unreadable', 'excluded_tag', 'configuration_change', 'category',
+                         'excluded_tag_configuration', 'kept']) AS rule)
+SELECT n.rule, count(a.rule) AS reads FROM names n LEFT JOIN all_rules a USING (rule) GROUP BY n.rule"""

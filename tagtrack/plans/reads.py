@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtrack.operators.sessions import detection_lags as lags_of
 from tagtrack.operators.sessions import sessionize as sessionize_reads
+from tagtrack.plans.chain_sql import chain_ctes
 from tagtrack.plans.study import Study, lagged_reads, marked, open_study
 from tagtrack.rules import ATTEMPT_RATE, StudyRules
 from tagtrack.sources.tables import attempt_reads
@@ -99,3 +100,17 @@ def false_attempt_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.avg("lag_s").alias("mean_lag_s"),
         F.max("lag_s").alias("max_lag_s"),
     )
+
+
+ANTENNA_TRANSITIONS_SQL = f"""WITH {chain_ctes()}
+SELECT configuration, antenna - antenna_step AS from_antenna, antenna AS to_antenna, count(*) AS n
+FROM sess WHERE NOT is_start GROUP BY ALL"""
+
+GAP_HISTOGRAM_SQL = f"""WITH {chain_ctes()},
+g AS (SELECT configuration, CASE WHEN lag_s > 0 THEN CAST(floor(log10(lag_s) * 4) AS INTEGER) END AS bin
+      FROM r3 WHERE lag_s IS NOT NULL)
+SELECT configuration, bin, pow(10.0, (bin + 1) / 4.0) AS upper_s, count(*) AS n FROM g GROUP BY ALL"""
+
+FALSE_ATTEMPT_SUMMARY_SQL = f"""WITH {chain_ctes()}
+SELECT antenna, count(*) AS n, count(DISTINCT tag) AS tags, avg(lag_s) AS mean_lag_s, max(lag_s) AS max_lag_s
+FROM r4 WHERE false_attempt GROUP BY antenna"""
