@@ -33,6 +33,8 @@ def spread(df: DataFrame) -> DataFrame:
     small file with a single row group would otherwise run all work before
     the first shuffle in one task.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
-from tagtrack.plans import audits, chain_sql, products, reads
+from tagtrack.plans import audits, chain_sql, logs, products, rates, reads
 from tagtrack.plans import attempts as attempt_queries
 from tagtrack.plans import presences as presence_queries
 
@@ -32,23 +33,62 @@ CASES = {
 }
 
 
+# Reports checked on the smallest tables only, to keep the suite quick.
+REPORTS = {
+    name: (getattr(module, name), getattr(module, name.upper() + "_SQL"))
+    for module, names in (
+        (reads, ("antenna_transitions", "gap_histogram", "false_attempt_summary")),
+        (presence_queries, ("category_counts", "residency_time", "cross_trial_attempts", "exclusion_audit")),
+        (attempt_queries, ("unrostered_attempts", "fish_trial_summary", "swim_speed", "antenna_efficiency",
+                           "attempt_time_of_day", "camera_coverage", "fastest_ascents", "attempt_duration_stats",
+                           "passage_success", "trial_participation")),
+        (rates, ("attempt_rate_by_group", "time_to_first_attempt", "first_attempt_survival_curve",
+                 "inter_attempt_times", "daily_attempt_counts", "max_ascent_by_group")),
+        (audits, ("duplicate_reads_report", "simultaneous_reads", "late_loads", "reads_outside_trials",
+                  "unregistered_tags", "fish_detection_span", "hot_tags", "antenna_uptime", "reader_gaps",
+                  "holding_time", "validate_calendar", "validate_roster")),
+        (logs, ("ingest_reader_logs", "log_manifest", "reject_bad_logs", "reject_garbled_rows",
+                "repair_missing_times", "repair_backward_times")),
+    )
+    for name in names
+}
+
+
 def folders():
     root = os.environ["TEST_DATA_DIR"]
     return [f for f in (os.path.join(root, "sf0.001"), os.path.join(root, "odd")) if os.path.isdir(f)]
 
 
 def normalise(df: pd.DataFrame) -> pd.DataFrame:
+    """Comparable form: floats as float64, timestamps to microseconds, lists as text, rows sorted."""
     df = df.copy()
     for c in df.columns:
         kind = str(df[c].dtype)
-        if kind in ("bool", "boolean"):
-            df[c] = df[c].astype("object")
+        if df[c].dtype == object and df[c].map(lambda v: hasattr(v, "__len__") and not isinstance(v, str)).any():
+            df[c] = df[c].map(lambda v: str([int(i) for i in v]) if v is not None else None)
+        elif kind in ("bool", "boolean"):
+            df[c] = df[c].astype("object").map(lambda v: None if pd.isna(v) else bool(v))
         elif df[c].dtype.kind in "iuf" or kind in ("Int64", "Int32", "Int8", "Float64"):
-            df[c] = df[c].astype("float64").round(6)
+            df[c] = df[c].astype("float64")
         elif df[c].dtype.kind == "M":
             df[c] = pd.to_datetime(df[c]).astype("datetime64[us]")
-    df = df.astype(str).replace({"NaT": "None", "nan": "None", "<NA>": "None"})
-    return df.sort_values(list(df.columns)).reset_index(drop=True)
+    keys = pd.DataFrame({c: (df[c].round(3) if df[c].dtype.kind == "f" else df[c]).astype(str) for c in df.columns})
+    order = keys.sort_values(list(keys.columns)).index
+    return df.loc[order].reset_index(drop=True)
+
+
+def assert_same(got: pd.DataFrame, want: pd.DataFrame) -> None:
+    a, b = normalise(got), normalise(want)
+    assert len(a) == len(b)
+    for c in a.columns:
+        if a[c].dtype.kind == "f":
+            x, y = a[c].to_numpy(), b[c].astype("float64").to_numpy()
+            same = np.isclose(x, y, rtol=1e-9, atol=1e-9) | (np.isnan(x) & np.isnan(y))
+            assert same.all(), f"{c}: {x[~same][:5]} != {y[~same][:5]}"
+        else:
+            x = a[c].astype(str).replace({"NaT": "None", "nan": "None", "<NA>": "None"})
+            y = b[c].astype(str).replace({"NaT": "None", "nan": "None", "<NA>": "None"})
+            assert (x == y).all(), f"{c}: {list(x[x != y][:5])} != {list(y[x != y][:5])}"
 
 
 @pytest.fixture(scope="module", params=folders(), ids=os.path.basename)
@@ -70,4 +110,17 @@ def test_matches_reference_sql(spark, folder, duck, name):
     query, sql = CASES[name]
     got = query(spark, folder).toPandas()
     want = duck.execute(sql).df()[list(got.columns)]
-    pd.testing.assert_frame_equal(normalise(got), normalise(want))
+    assert_same(got, want)
+
+
+@pytest.mark.parametrize("name", sorted(REPORTS))
+def test_report_matches_reference_sql(spark, name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    con = duckdb.connect()
+    for f in os.listdir(folder):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM '{folder}/{f}'")
+    query, sql = REPORTS[name]
+    got = query(spark, folder).toPandas()
+    want = con.execute(sql).df()[list(got.columns)]
+    assert_same(got, want)
