@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from tagtrack.functions.timecols import seconds_between, time_bucket
 from tagtrack.operators.intervals import attach_trial_columns, attach_trial_id
 from tagtrack.rules import ATTEMPT_RATE, StudyRules
+from tagtrack.sources.tables import spread
 
 ORDER = ("ts", "source_file", "line_no")
 BUCKET = "_bucket"
@@ -92,7 +93,7 @@ def detection_lags(
     earlier read that has one (``filled``), unless ``rules.fill_unmatched`` is
     off. Other tags never lend a trial. The output keeps ``_bucket``.
     """
-    r = reads.select("source_file", "line_no", "tag", "antenna", "ts").withColumn(
+    r = spread(reads.select("source_file", "line_no", "tag", "antenna", "ts")).withColumn(
         BUCKET, time_bucket("ts", rules.bucket_s)
     )
     with_trials = trials is not None

@@ -60,7 +60,8 @@ def checked_calendar(trials: DataFrame, calendar: str = "trials") -> DataFrame:
     if blocking:
         found = ", ".join(f"{r.problem} {r.trial}" + (f"/{r.other}" if r.other is not None else "") for r in blocking)
         raise CalendarError(f"calendar {calendar!r} cannot be used: {found}")
-    return distinct_trials(trials)
+    # The calendar is small and joined several times; keep the checked copy in memory.
+    return distinct_trials(trials).cache()
 
 
 def clean_species(col: str = "species"):

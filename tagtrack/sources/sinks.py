@@ -8,9 +8,11 @@ from pyspark.sql.types import StructType
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), mode: str = "overwrite") -> str:
     """Write ``df`` to ``path``; each partition column becomes a folder level."""
-    w = df.write.mode(mode)
     if partition_by:
-        w = w.partitionBy(*partition_by)
+        # One task per partition value writes its files, instead of every task writing every value.
+        w = df.repartition(*partition_by).write.mode(mode).partitionBy(*partition_by)
+    else:
+        w = df.write.mode(mode)
     w.parquet(path)
     return path
 
