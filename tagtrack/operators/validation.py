@@ -56,12 +56,15 @@ def validate_calendar(trials: DataFrame, calendar: str) -> DataFrame:
 
 def checked_calendar(trials: DataFrame, calendar: str = "trials") -> DataFrame:
     """The calendar with copies collapsed, after refusing conflicts, empty intervals and overlaps."""
+    # The calendar is small and every check rescans it, so the checks read an in-memory copy.
+    trials = trials.select(*TRIAL_COLUMNS).cache()
     blocking = validate_calendar(trials, calendar).where(F.col("problem").isin(*BLOCKING_PROBLEMS)).limit(20).collect()
     if blocking:
         found = ", ".join(f"{r.problem} {r.trial}" + (f"/{r.other}" if r.other is not None else "") for r in blocking)
         raise CalendarError(f"calendar {calendar!r} cannot be used: {found}")
-    # The calendar is small and joined several times; keep the checked copy in memory.
-    return distinct_trials(trials).cache()
+    checked = distinct_trials(trials).cache()
+    trials.unpersist()
+    return checked
 
 
 def clean_species(col: str = "species"):
