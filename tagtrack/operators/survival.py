@@ -96,7 +96,7 @@ def risk_intervals(attempts: DataFrame, rules: StudyRules = ATTEMPT_RATE) -> Dat
         .withColumn("_origin", origin)
         .withColumn("start_cond1", minutes_between(F.col("_origin"), start_from))
         .withColumn("stop_cond1", minutes_between(F.col("_origin"), stop_at))
-        .drop("_prev_stop", "_prev_cat", "_origin")
+        .withColumnsRenamed({"_prev_stop": "prev_stop", "_prev_cat": "prev_category", "_origin": "origin"})
     )
 
 
