@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagtrack.functions.timecols import seconds_between
 from tagtrack.operators.presences import classify_presences as classify
 from tagtrack.operators.presences import ruled_cells
-from tagtrack.plans.chain_sql import chain_ctes
+from tagtrack.plans.chain_sql import attempt_ctes, chain_ctes
 from tagtrack.plans.study import Study, cells, open_study
 from tagtrack.sources.tables import excluded_everywhere, excluded_pairs
 
@@ -153,3 +153,13 @@ all_rules AS (
 names AS (SELECT unnest(['unreadable', 'excluded_tag', 'configuration_change', 'category',
                          'excluded_tag_configuration', 'kept']) AS rule)
 SELECT n.rule, count(a.rule) AS reads FROM names n LEFT JOIN all_rules a USING (rule) GROUP BY n.rule"""
+
+
+def _threshold_sql(t: int) -> str:
+    return f"""SELECT CAST({t} AS INTEGER) AS threshold_s, * FROM (
+WITH {chain_ctes(gap_s=float(t))}{attempt_ctes()}
+SELECT (SELECT count(*) FROM cls) AS presences, (SELECT count(*) FROM att) AS attempts,
+  (SELECT count(*) FROM att WHERE category = 0) AS category_0)"""
+
+
+THRESHOLD_SENSITIVITY_SQL = "\nUNION ALL\n".join(_threshold_sql(t) for t in THRESHOLDS_S)

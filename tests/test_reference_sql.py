@@ -38,7 +38,8 @@ REPORTS = {
     name: (getattr(module, name), getattr(module, name.upper() + "_SQL"))
     for module, names in (
         (reads, ("antenna_transitions", "gap_histogram", "false_attempt_summary")),
-        (presence_queries, ("category_counts", "residency_time", "cross_trial_attempts", "exclusion_audit")),
+        (presence_queries, ("category_counts", "residency_time", "cross_trial_attempts", "exclusion_audit",
+                            "threshold_sensitivity")),
         (attempt_queries, ("unrostered_attempts", "fish_trial_summary", "swim_speed", "antenna_efficiency",
                            "attempt_time_of_day", "camera_coverage", "fastest_ascents", "attempt_duration_stats",
                            "passage_success", "trial_participation")),
