@@ -62,14 +62,15 @@ def _with_presence_columns(cells: DataFrame, rules: StudyRules) -> DataFrame:
     cfg_known = F.when(F.col("configuration").isNotNull(), F.col("first_ts"))
     flow_first_key = F.when(F.col("flow").isNotNull(), F.col("first_ts"))
     flow_last_key = F.when(F.col("flow").isNotNull(), F.col("last_ts"))
-    c = (
-        cells.withColumn("first_configuration", F.min_by("configuration", cfg_known).over(_presence()))
-        .withColumn("flow_first", F.min_by("flow", flow_first_key).over(_presence()))
-        .withColumn("flow_last", F.max_by("flow", flow_last_key).over(_presence()))
-    )
-    return c.withColumn("category", category(F.col("flow_first"), F.col("flow_last"), rules)).withColumn(
-        "cull", cull(F.col("flow_first"), F.col("flow_last"))
-    )
+    c = cells.withColumns({
+        "first_configuration": F.min_by("configuration", cfg_known).over(_presence()),
+        "flow_first": F.min_by("flow", flow_first_key).over(_presence()),
+        "flow_last": F.max_by("flow", flow_last_key).over(_presence()),
+    })
+    return c.withColumns({
+        "category": category(F.col("flow_first"), F.col("flow_last"), rules),
+        "cull": cull(F.col("flow_first"), F.col("flow_last")),
+    })
 
 
 def classify_presences(cells: DataFrame, rules: StudyRules = ATTEMPT_RATE) -> DataFrame:
@@ -174,11 +175,11 @@ def measure_attempts(kept: DataFrame, trials: DataFrame) -> DataFrame:
     a = attach_trial_columns(a, peak_cols, key="peak_trial")
     by_trial = Window.partitionBy("tag", "trial").orderBy("presence")
     by_date = Window.partitionBy("tag", "date").orderBy("presence")
-    return (
-        a.withColumn("trial_attempt", F.row_number().over(by_trial))
-        .withColumn("day_attempt", F.row_number().over(by_date))
-        .withColumn("event", F.lit(1))
-    )
+    return a.withColumns({
+        "trial_attempt": F.row_number().over(by_trial),
+        "day_attempt": F.row_number().over(by_date),
+        "event": F.lit(1),
+    })
 
 
 ATTEMPT_METRIC_COLUMNS = (

@@ -104,15 +104,15 @@ def detection_lags(
     w = _in_bucket()
     copy = (F.lag("source_file").over(w) == F.col("source_file")) & (F.lag("line_no").over(w) == F.col("line_no"))
     r = r.withColumn("_copy", F.coalesce(copy, F.lit(False))).where(~F.col("_copy")).drop("_copy")
-    r = r.withColumn("lag_s", seconds_between(F.lag("ts").over(w), F.col("ts"))).withColumn(
-        "antenna_step", F.col("antenna") - F.lag("antenna").over(w)
-    )
+    added = {
+        "lag_s": seconds_between(F.lag("ts").over(w), F.col("ts")),
+        "antenna_step": F.col("antenna") - F.lag("antenna").over(w),
+    }
     if with_trials:
         own = F.col("_own_trial")
-        carried = F.last("_own_trial", ignorenulls=True).over(_running())
-        r = r.withColumn("trial", carried if rules.fill_unmatched else own).withColumn(
-            "filled", own.isNull() & F.col("trial").isNotNull()
-        )
+        trial = F.last("_own_trial", ignorenulls=True).over(_running()) if rules.fill_unmatched else own
+        added.update({"trial": trial, "filled": own.isNull() & trial.isNotNull()})
+    r = r.withColumns(added)
     r = r.where(~F.col("_handoff")).drop("_handoff")
     if not with_trials:
         return r
@@ -195,9 +195,7 @@ def number_pieces(pieces: DataFrame) -> DataFrame:
     in_bucket = Window.partitionBy("tag", BUCKET)
     first_of_bucket = F.row_number().over(in_bucket.orderBy(LOCAL)) == 1
     through_bucket = Window.partitionBy("tag").orderBy(BUCKET).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    df = pieces.withColumn("_starts", F.max(LOCAL).over(in_bucket)).withColumn(
-        "_first", first_of_bucket
-    )
+    df = pieces.withColumns({"_starts": F.max(LOCAL).over(in_bucket), "_first": first_of_bucket})
     df = df.withColumn("_through", F.sum(F.when(F.col("_first"), F.col("_starts")).otherwise(0)).over(through_bucket))
     return df.withColumn(
         "presence", (F.col("_through") - F.col("_starts") + F.col(LOCAL)).cast("int")

@@ -91,11 +91,11 @@ def risk_intervals(attempts: DataFrame, rules: StudyRules = ATTEMPT_RATE) -> Dat
     )
     stop_at = F.coalesce(F.col("attempt_start"), F.col("trial_stop"))
     return (
-        rows.withColumn("_prev_stop", prev_stop)
-        .withColumn("_prev_cat", prev_cat)
-        .withColumn("_origin", origin)
-        .withColumn("start_cond1", minutes_between(F.col("_origin"), start_from))
-        .withColumn("stop_cond1", minutes_between(F.col("_origin"), stop_at))
+        rows.withColumns({"_prev_stop": prev_stop, "_prev_cat": prev_cat, "_origin": origin})
+        .withColumns({
+            "start_cond1": minutes_between(F.col("_origin"), start_from),
+            "stop_cond1": minutes_between(F.col("_origin"), stop_at),
+        })
         .withColumnsRenamed({"_prev_stop": "prev_stop", "_prev_cat": "prev_category", "_origin": "origin"})
     )
 
@@ -140,20 +140,18 @@ def attempt_rate_rows(
     r = attach_trial_columns(r.drop("_rostered"), trials.select("trial", "configuration", "flow", "temp", "date",
                                                                 "trial_start", "trial_stop"))
     r = r.where(F.col("trial_start").isNotNull())
-    r = r.withColumn(
-        "start_cond1", F.when(only_roster, F.lit(0.0)).otherwise(F.col("start_cond1"))
-    ).withColumn(
-        "stop_cond1",
-        F.when(only_roster, minutes_between("trial_start", "trial_stop")).otherwise(F.col("stop_cond1")),
-    )
+    r = r.withColumns({
+        "start_cond1": F.when(only_roster, F.lit(0.0)).otherwise(F.col("start_cond1")),
+        "stop_cond1": F.when(only_roster, minutes_between("trial_start", "trial_stop")).otherwise(F.col("stop_cond1")),
+    })
     fish = register.select("tag", "species", "fl", "capture_date")
     r = r.join(fish, "tag")
     if rules.species is not None:
         r = r.where(F.col("species").isin(list(rules.species)))
-    r = (
-        r.withColumn("holding_days", days_between("capture_date", "trial_start"))
-        .withColumn("start_cond2", F.lit(0.0))
-        .withColumn("stop_cond2", F.col("stop_cond1") - F.col("start_cond1"))
-        .withColumn("day_interval", F.row_number().over(_day_order()))
-    )
+    r = r.withColumns({
+        "holding_days": days_between("capture_date", "trial_start"),
+        "start_cond2": F.lit(0.0),
+        "stop_cond2": F.col("stop_cond1") - F.col("start_cond1"),
+        "day_interval": F.row_number().over(_day_order()),
+    })
     return r.select(*RATE_COLUMNS, *extra)
