@@ -20,3 +20,27 @@ def test_steps_agree_with_products(spark, data_dir):
     merge = {r.merge: r["count"] for r in steps.join_roster(spark, folder).groupBy("merge").count().collect()}
     non = steps.censored_non_attempters(spark, folder).where(F.col("event") == 0).count()
     assert non <= merge.get("right_only", 0)
+
+
+def test_interval_join_keeps_one_row_per_read(spark, data_dir):
+    from tagtrack.plans import reads
+    from tagtrack.plans.study import open_study
+    from tagtrack.sources.tables import attempt_reads
+
+    folder = os.path.join(data_dir, "odd")
+    st = open_study(spark, folder)
+    n_reads = attempt_reads(st.detections, st.excluded_tags).dropDuplicates(["source_file", "line_no"]).count()
+    joined = reads.join_trials_interval(spark, folder)
+    assert joined.count() == n_reads == joined.select("source_file", "line_no").distinct().count()
+
+
+def test_every_rostered_registered_fish_has_rows_in_each_trial(spark, data_dir):
+    from tagtrack.plans.study import open_study
+
+    folder = os.path.join(data_dir, "odd")
+    st = open_study(spark, folder)
+    rows = products.attempt_rate_all_species(spark, folder).select("tag", "trial").distinct()
+    registered = st.register.select("tag")
+    expected = st.roster.select("tag", "trial").distinct().join(registered, "tag").join(
+        st.trials.select("trial"), "trial")
+    assert expected.join(rows, ["tag", "trial"], "left_anti").count() == 0
