@@ -24,12 +24,9 @@ def _cuts(sizes: Column, capacity: Column) -> Column:
     empty = F.struct(F.lit(0).alias("at"), F.lit(0).cast("bigint").alias("load"), F.array().cast("array<int>").alias("cuts"))
 
     def put(state: Column, size: Column) -> Column:
-        fits = state.load + size <= capacity
-        return F.struct(
-            (state.at + 1).alias("at"),
-            F.when(fits, state.load + size).otherwise(size).alias("load"),
-            F.when(fits, state.cuts).otherwise(F.concat(state.cuts, F.array(state.at))).alias("cuts"),
-        )
+        more = F.struct((state.at + 1).alias("at"), (state.load + size).alias("load"), state.cuts.alias("cuts"))
+        new = F.struct((state.at + 1).alias("at"), size.alias("load"), F.concat(state.cuts, F.array(state.at)).alias("cuts"))
+        return F.when(state.load + size <= capacity, more).otherwise(new)
 
     return F.aggregate(sizes, empty, put, lambda state: state.cuts)
 
@@ -43,49 +40,38 @@ def smallest_capacity(sizes: Column, shards: int) -> Column:
 
     def halve(b: Column, _: Column) -> Column:
         middle = b.low + F.shiftright(b.high - b.low, 1)
-        fits = F.size(_cuts(sizes, middle)) < shards
-        return F.when(b.low >= b.high, b).otherwise(
-            F.struct(F.when(fits, b.low).otherwise(middle + 1).alias("low"), F.when(fits, middle).otherwise(b.high).alias("high"))
-        )
+        lower, upper = F.struct(b.low.alias("low"), middle.alias("high")), F.struct((middle + 1).alias("low"), b.high.alias("high"))
+        return F.when(b.low >= b.high, b).when(F.size(_cuts(sizes, middle)) < shards, lower).otherwise(upper)
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(63)), bounds, halve, lambda b: b.high)
 
 
-def shard_of_each(sizes: Column, capacity: Column, shards: int) -> Column:
-    """The shard of every group: none above ``capacity``, and otherwise as near equal shares as can be.
+def even_cuts(sizes: Column, capacity: Column, shards: int) -> Column:
+    """Cuts that leave no shard above ``capacity`` and make them as near equal as that allows.
 
     A shard ends once it has its share of what was left at its start, but not before what follows fits into
     the other shards (the cuts made from the far end), and at the latest when it is full.
     """
-    n = F.size(sizes)
-    cuts = F.reverse(F.transform(_cuts(F.reverse(sizes), capacity), lambda k: n - k))
-    return let(capacity, lambda c: let(cuts, lambda earliest: _fill(sizes, c, earliest, shards)))
+    back = F.reverse(F.transform(_cuts(F.reverse(sizes), capacity), lambda k: F.size(sizes) - k))
+    return let(back, lambda earliest: _cut(sizes, capacity, earliest, shards))
 
 
-def _fill(sizes: Column, capacity: Column, earliest: Column, shards: int) -> Column:
+def _cut(sizes: Column, capacity: Column, earliest: Column, shards: int) -> Column:
     total = F.aggregate(sizes, F.lit(0).cast("bigint"), lambda a, x: a + x)
-    start = F.struct(
-        F.lit(0).alias("at"), F.lit(0).alias("shard"), F.lit(0).cast("bigint").alias("load"), total.alias("left"),
-        (total / shards).alias("share"), F.array().cast("array<int>").alias("shards"),
-    )
+
+    def state(at: Column, load: Column, left: Column, share: Column, cuts: Column) -> Column:
+        return F.struct(at.alias("at"), load.alias("load"), left.alias("left"), share.alias("share"), cuts.alias("cuts"))
 
     def put(s: Column, size: Column) -> Column:
-        # From the far end, shards - 1 - k shards hold all groups from earliest[size - (shards - 1 - k)] on.
-        others = F.lit(shards - 1) - s.shard
+        others = F.lit(shards - 1) - F.size(s.cuts)  # shards after this one, which hold all from earliest[-others] on
         k = F.size(earliest) - others
-        may_end = (others > 0) & (F.when(k >= 0, F.get(earliest, k)).otherwise(0) <= s.at)
-        ends = (s.load + size > capacity) | (may_end & (s.load + size / 2 > s.share))
-        shard = s.shard + ends.cast("int")
-        return F.struct(
-            (s.at + 1).alias("at"),
-            shard.alias("shard"),
-            F.when(ends, size).otherwise(s.load + size).alias("load"),
-            (s.left - size).alias("left"),
-            F.when(ends, s.left / (shards - shard)).otherwise(s.share).alias("share"),
-            F.concat(s.shards, F.array(shard)).alias("shards"),
-        )
+        may_end = (others > 0) & ((k < 0) | (F.get(earliest, k) <= s.at))
+        ends = (s.load + size > capacity) | ((s.load + size / 2 > s.share) & may_end)
+        new = state(s.at + 1, size, s.left - size, s.left / others, F.concat(s.cuts, F.array(s.at)))
+        return F.when(ends, new).otherwise(state(s.at + 1, s.load + size, s.left - size, s.share, s.cuts))
 
-    return F.aggregate(sizes, start, put, lambda s: s.shards)
+    start = state(F.lit(0), F.lit(0).cast("bigint"), total, total / shards, F.array().cast("array<int>"))
+    return F.aggregate(sizes, start, put, lambda s: s.cuts)
 
 
 def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
@@ -103,13 +89,11 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
         part: F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(PARTS)).cast("int"),
     })
     # One row with at most GROUPS entries.
-    order = sized.groupBy(group).agg(F.sum("size").alias("size")).agg(
-        F.sort_array(F.collect_list(F.struct(group, "size"))).alias("groups")
-    )
-    order = order.select(F.col(f"groups.{group}").alias(group), F.col("groups.size").alias("size"))
-    order = order.select(group, "size", smallest_capacity(F.col("size"), shards).alias("capacity"))
-    order = order.select(group, shard_of_each(F.col("size"), F.col("capacity"), shards).alias("shard"))
-    place = order.select(F.explode(F.arrays_zip(group, "shard")).alias("g")).select(f"g.{group}", "g.shard")
+    groups = sized.groupBy(group).agg(F.sum("size").alias("size")).agg(F.sort_array(F.collect_list(F.struct(group, "size"))).alias("groups"))
+    sizes = F.col("groups.size")
+    cut = groups.select("groups", let(smallest_capacity(sizes, shards), lambda c: even_cuts(sizes, c, shards)).alias("cuts"))
+    place = cut.select("cuts", F.posexplode(f"groups.{group}").alias("at", group))
+    place = place.select(group, F.size(F.filter("cuts", lambda c: c <= F.col("at"))).alias("shard"))
     placed = sized.join(F.broadcast(place), group)  # at most GROUPS rows
 
     counts = placed.groupBy("shard", part).count()
