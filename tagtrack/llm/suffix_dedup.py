@@ -57,14 +57,18 @@ class PrefixHashes:
         return (self.sums[end] - self.sums[start]) * self.shift[start]
 
 
+def gram_hashes(text: np.ndarray) -> np.ndarray:
+    """A well mixed hash of every gram."""
+    n = len(text) - GRAM + 1
+    hashes = PrefixHashes(text).of(slice(0, n), slice(GRAM, GRAM + n))
+    hashes ^= hashes >> np.uint64(31)
+    hashes *= np.uint64(0xBF58476D1CE4E5B9)
+    return hashes ^ (hashes >> np.uint64(29))
+
+
 def smallest_gram(text: np.ndarray) -> np.ndarray:
     """For every string of LENGTH bytes, the smallest hash of its grams."""
-    n = len(text) - GRAM + 1
-    low = PrefixHashes(text).of(slice(0, n), slice(GRAM, GRAM + n))
-    low ^= low >> np.uint64(31)
-    low *= np.uint64(0xBF58476D1CE4E5B9)
-    low ^= low >> np.uint64(29)
-    width, grams = 1, LENGTH - GRAM + 1
+    low, width, grams = gram_hashes(text), 1, LENGTH - GRAM + 1
     while width < grams:  # minima of doubling width
         step = min(width, grams - width)
         low = np.minimum(low[:-step], low[step:])
@@ -72,6 +76,12 @@ def smallest_gram(text: np.ndarray) -> np.ndarray:
     return low
 
 
+def contained(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which ``values`` are in ``known``, which ascends."""
+    at = np.searchsorted(known, values)
+    return known[np.minimum(at, len(known) - 1)] == values if len(known) else np.zeros(len(values), bool)
+
+
 def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For items with ``counts`` parts each: the item of every part, and the part's number in it."""
     item = np.repeat(np.arange(len(counts)), counts)
@@ -141,7 +151,7 @@ class Block:
         for bucket, gram, here in self.grams(buckets):
             bits = np.unpackbits(np.frombuffer(seen[bucket], np.uint8), count=len(gram)).astype(bool)
             shared.append(gram[bits | here])
-        segments = self.segments[np.isin(self.segments.gram, np.concatenate(shared))]
+        segments = self.segments[contained(self.segments.gram, np.sort(np.concatenate(shared)))]
         known: dict[bytes, int] = {}
         ends = segments.start + segments.starts + LENGTH - 1
         number = np.fromiter(
@@ -172,23 +182,32 @@ class SuffixSort:
 
     def __init__(self, data: bytes):
         self.text = np.frombuffer(data, np.uint8)
-        self.hashes = PrefixHashes(self.text)
+        hashes, n = PrefixHashes(self.text), len(self.text)
+        # Hashes of 32, 16, ... 1 bytes from each place on; their sums reach every length up to LENGTH.
+        steps = [1 << i for i in reversed(range(LENGTH.bit_length()))]
+        self.hashes = {s: hashes.of(slice(0, n - s + 1), slice(s, n + 1)) for s in steps}
+        self.head = np.append(self.text, np.zeros(8, np.uint8)).astype(np.uint64)  # eight bytes from each place on
+        for width in (1, 2, 4):
+            self.head = (self.head[:-width] << np.uint64(8 * width)) | self.head[width:]
 
     def agree(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """How many bytes the suffixes at ``a`` and ``b`` have in common, up to LENGTH, by binary search."""
-        common, step = np.zeros(len(a), np.int64), 1 << (LENGTH.bit_length() - 1)
-        while step:
-            more = np.minimum(common + step, LENGTH)
-            same = self.hashes.of(a + common, a + more) == self.hashes.of(b + common, b + more)
-            common = np.where(same, more, common)
-            step >>= 1
+        common = np.zeros(len(a), np.int64)
+        for step, hashes in self.hashes.items():
+            at = np.minimum(common, LENGTH - step)
+            same = (hashes[a + at] == hashes[b + at]) & (at == common)
+            common += same * step
         return common
 
     def before(self, a: np.ndarray, b: np.ndarray, ties: np.ndarray) -> np.ndarray:
         """Whether the suffix at ``a`` sorts before that at ``b``; ``ties``: the answer for equal ones."""
+        left, right = self.head[a], self.head[b]
+        out, same = left < right, np.flatnonzero(left == right)
+        a, b = a[same], b[same]
         common = self.agree(a, b)
         last = np.minimum(common, LENGTH - 1)
-        return np.where(common < LENGTH, self.text[a + last] < self.text[b + last], ties)
+        out[same] = np.where(common < LENGTH, self.text[a + last] < self.text[b + last], ties[same])
+        return out
 
     def sort(self, suffixes: np.ndarray, group: np.ndarray) -> np.ndarray:
         """Merge sort of the suffixes within each group; ``group`` is in ascending order."""
@@ -215,7 +234,7 @@ class SuffixSort:
     def smallest_owner(self, suffixes: np.ndarray, group: np.ndarray, owner: np.ndarray) -> np.ndarray:
         """For every suffix the smallest owner of a suffix with the same first LENGTH bytes.
 
-        ``suffixes`` ascend, and equal ones are in one group.
+        ``group`` ascends, and equal suffixes are in one group.
         """
         order = self.sort(suffixes, group)
         windows = np.lib.stride_tricks.sliding_window_view(self.text, LENGTH)
@@ -225,7 +244,9 @@ class SuffixSort:
         for part in np.array_split(equal, len(equal) // 100_000 + 1):
             new[part] = (windows[order[part]] != windows[order[part - 1]]).any(axis=1)
         first = np.flatnonzero(new)
-        back = np.searchsorted(suffixes, order)
+        place = np.zeros(len(self.text), np.int64)
+        place[suffixes] = np.arange(len(suffixes))
+        back = place[order]
         least = np.minimum.reduceat(owner[back], first) if len(first) else owner
         out = np.empty_like(owner)
         out[back] = np.repeat(least, np.diff(first, append=len(order)))
@@ -245,9 +266,17 @@ def owners(texts: list[bytes], group: np.ndarray, owner: np.ndarray) -> tuple[np
     mixed = np.flatnonzero(~alone)
     mixed = mixed[np.argsort(which[mixed], kind="stable")]
     if len(mixed):
-        offset = np.cumsum([0, *(len(texts[i]) for i in mixed)])[:-1]
+        lengths = np.array([len(texts[i]) for i in mixed])
         item, at = expand(starts[mixed])
-        found = SuffixSort(b"".join(texts[i] for i in mixed)).smallest_owner(offset[item] + at, which[mixed][item], owner[mixed][item])
+        suffix, suffixes = (np.cumsum(lengths) - lengths)[item] + at, SuffixSort(b"".join(texts[i] for i in mixed))
+        # Equal strings also have their smallest gram at the same distance, which splits the groups further.
+        grams = gram_hashes(suffixes.text)
+        there = grams == np.repeat(group[mixed], lengths)[: len(grams)]
+        following = np.minimum.accumulate(np.where(there, np.arange(len(grams)), len(grams))[::-1])[::-1]
+        part = which[mixed][item] * LENGTH + following[suffix] - suffix
+        order = np.argsort(part, kind="stable")
+        found = np.empty(len(item), np.int64)
+        found[order] = suffixes.smallest_owner(suffix[order], part[order], owner[mixed][item][order])
         first = np.flatnonzero(np.append(True, (found[1:] != found[:-1]) | (item[1:] != item[:-1])))
         more = np.zeros(len(first), _RUN)
         more["segment"], more["start"], more["owner"] = mixed[item[first]], at[first], found[first]
@@ -275,9 +304,9 @@ def send_grams(table: pa.Table, buckets: int) -> pa.Table:
 def answer_grams(table: pa.Table) -> pa.Table:
     """A bit for each gram that a block sent: does another block have it?"""
     sent = [np.frombuffer(_unpacked(p, 1)[0], "<u4") for p in table.column("payload").to_pylist()]
-    grams, blocks = np.unique(np.concatenate([np.unique(s) for s in sent]), return_counts=True)
-    shared = grams[blocks > 1]
-    bits = [np.packbits(np.isin(s, shared)).tobytes() for s in sent]
+    grams = np.sort(np.concatenate(sent))
+    shared = grams[1:][grams[1:] == grams[:-1]]
+    bits = [np.packbits(contained(s, shared)).tobytes() for s in sent]
     return pa.table([table.column("block"), table.column("bucket"), pa.array(bits, pa.binary())], names=list(_MAIL))
 
 
