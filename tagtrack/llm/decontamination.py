@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtrack.llm.common import stored
+from tagtrack.llm.common import fresh, stored
 
 WINDOW = 10
 #: Windows that one pass over the documents looks up. They are sent to every task, at some 200 bytes each.
@@ -116,8 +116,9 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without those that hold any window of ``items``; the rest stays as it is."""
-    found = stored(benchmark_overlap(docs, items).select(F.struct("doc_id", "text_hash").alias("found")), "contaminated")
+    (name,) = fresh(docs, "found")
+    found = stored(benchmark_overlap(docs, items).select(F.struct("doc_id", "text_hash").alias(name)), "contaminated")
     if found.count() <= BLOCK:
         found = F.broadcast(found)
-    same = F.col("doc_id").eqNullSafe(F.col("found.doc_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("found.text_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col(name)["doc_id"]) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col(name)["text_hash"])
     return docs.join(found, same, "left_anti")

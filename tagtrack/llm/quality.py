@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtrack.llm.common import WHITE_SPACE, let, plain_words, stored
+from tagtrack.llm.common import WHITE_SPACE, fresh, let, plain_words, stored
 
 #: A document needs so many words, and at most this percentage of them in repeated three-word windows.
 LEAST_WORDS, MOST_REPEATED = 50, 50
@@ -128,17 +128,19 @@ def keep_good(docs: DataFrame) -> DataFrame:
     """
     found = judge(docs).where(~F.col("kept") | F.col("removed").isNotNull())
     found = stored(found.groupBy("doc_id", "host", "text_hash").agg(F.first("kept").alias("kept"), F.first("removed").alias("removed")), "verdicts")
-    found = found.select(F.struct("*").alias("verdict"))
+    (name,) = fresh(docs, "verdict")
+    verdict = F.col(name)
+    found = found.select(F.struct("*").alias(name))
     if found.count() <= BROADCAST_ROWS:
         found = F.broadcast(found)
     same = (
-        F.col("doc_id").eqNullSafe(F.col("verdict.doc_id"))
-        & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("verdict.text_hash"))
-        & F.col("source").eqNullSafe(F.col("verdict.host"))
+        F.col("doc_id").eqNullSafe(verdict["doc_id"])
+        & (F.xxhash64(F.coalesce("text", F.lit(""))) == verdict["text_hash"])
+        & F.col("source").eqNullSafe(verdict["host"])
     )
-    common = lambda line: F.array_contains("verdict.removed", normalised_line(line))
+    common = lambda line: F.array_contains(verdict["removed"], normalised_line(line))
     rest = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~common(line)), "\n")
-    text = F.when(F.col("verdict.removed").isNull(), F.col("text")).otherwise(rest)
-    kept = docs.join(found, same, "left").where(F.coalesce("verdict.kept", F.lit(True)))
+    text = F.when(verdict["removed"].isNull(), F.col("text")).otherwise(rest)
+    kept = docs.join(found, same, "left").where(F.coalesce(verdict["kept"], F.lit(True)))
     changed = {"text": text} | ({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
     return kept.select(*[changed[c].alias(c) if c in changed else docs[c] for c in docs.columns])

@@ -247,11 +247,11 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int
     rows = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component", "doc_id", "text_hash").agg(
         F.count(F.lit(1)).alias("rows")
     )
-    kept = stored(rows.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash", "rows")).alias("kept")).select("kept"), "kept")
+    key, name = fresh(docs, "key", "kept")
+    kept = stored(rows.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash", "rows")).alias(name)).select(name), "kept")
     text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
-    same = F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (text_hash == F.col("kept.text_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col(name)["doc_id"]) & (text_hash == F.col(name)["text_hash"])
     left = docs.join(kept, same, "left_semi")
-    if kept.where("kept.rows > 1").isEmpty():
+    if kept.where(F.col(name)["rows"] > 1).isEmpty():
         return left
-    (key,) = fresh(docs, "key")
     return left.withColumn(key, text_hash).dropDuplicates(["doc_id", key]).drop(key)
