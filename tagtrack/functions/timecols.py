@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 EPOCH = "1970-01-01 00:00:00"
 # Day zero of reader serial times (days since this instant).
 SERIAL_ORIGIN = "1899-12-30 00:00:00"
+# Serial times from here on lie after the year 9999 and can't be instants.
+SERIAL_END = 2_958_466
 
 
 def _col(c: Column | str) -> Column:

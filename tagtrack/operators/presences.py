@@ -87,6 +87,7 @@ def classify_presences(cells: DataFrame, rules: StudyRules = ATTEMPT_RATE) -> Da
             F.first("category").alias("category"),
             F.first("cull").alias("cull"),
             F.sum("n").alias("n_reads"),
+            F.max("antenna").alias("max_antenna"),
             F.min("first_ts").alias("start_ts"),
             F.max("last_ts").alias("stop_ts"),
             F.min_by("first_trial", trial_first).alias("first_trial"),
@@ -151,6 +152,8 @@ def measure_attempts(kept: DataFrame, trials: DataFrame) -> DataFrame:
         F.max("last_ts").alias("attempt_stop"),
         F.max("antenna").alias("max_antenna"),
         F.min("antenna").alias("min_antenna"),
+        F.min(F.struct("first_ts", "antenna"))["antenna"].alias("first_antenna"),
+        F.max(F.struct("last_ts", "antenna"))["antenna"].alias("last_antenna"),
         F.min_by("first_trial", "first_ts").alias("trial"),
         F.min(F.struct((-F.col("antenna")).alias("neg_antenna"), "first_ts", "first_trial")).alias("_peak"),
         F.min(F.struct("antenna", "first_ts")).alias("_low"),
@@ -167,6 +170,8 @@ def measure_attempts(kept: DataFrame, trials: DataFrame) -> DataFrame:
         seconds_between("attempt_start", "attempt_stop").alias("duration_s"),
         "max_antenna",
         "min_antenna",
+        "first_antenna",
+        "last_antenna",
         seconds_between("_low.first_ts", "_peak.first_ts").alias("tdmax_s"),
         F.col("_peak.first_trial").alias("peak_trial"),
         "antennas",

@@ -115,25 +115,16 @@ RATE_COLUMNS = (
 )
 
 
-def attempt_rate_rows(
-    intervals: DataFrame,
-    roster: DataFrame,
-    trials: DataFrame,
-    register: DataFrame,
-    rules: StudyRules = ATTEMPT_RATE,
-    extra: tuple[str, ...] = (),
-) -> DataFrame:
-    """Add non-attempters, trial and fish attributes, the gap clock and day_interval.
+def rostered_intervals(intervals: DataFrame, roster: DataFrame, trials: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Add non-attempters and trial attributes; unknown trials drop, unregistered fish stay.
 
     One full outer join with the distinct roster on (tag, trial) both keeps
     attempts of unrostered fish and yields the rostered fish without an attempt
-    (event 0 over the whole trial). Trial attributes are then re-read by trial
-    id, dropping unknown trials, and fish attributes joined by tag, dropping
-    unregistered fish.
+    (event 0 over the whole trial). Trial attributes are then re-read by trial id.
     """
     pairs = roster.select("tag", "trial").distinct().withColumn("_rostered", F.lit(True))
     keep = ["tag", "presence", "category", "trial", "trial_attempt", "day_attempt", "attempt_start", "attempt_stop",
-            "event", "start_cond1", "stop_cond1", *extra]
+            "event", "start_cond1", "stop_cond1", *[c for c in extra if c in intervals.columns]]
     r = intervals.select(*keep).withColumn("_observed", F.lit(True)).join(pairs, ["tag", "trial"], "full")
     only_roster = F.col("_observed").isNull()
     r = r.withColumn("event", F.when(only_roster, F.lit(0)).otherwise(F.col("event")))
@@ -144,8 +135,20 @@ def attempt_rate_rows(
         "start_cond1": F.when(only_roster, F.lit(0.0)).otherwise(F.col("start_cond1")),
         "stop_cond1": F.when(only_roster, minutes_between("trial_start", "trial_stop")).otherwise(F.col("stop_cond1")),
     })
-    fish = register.select("tag", "species", "fl", "capture_date")
-    r = r.join(fish, "tag")
+    return r
+
+
+def attempt_rate_rows(
+    intervals: DataFrame,
+    roster: DataFrame,
+    trials: DataFrame,
+    register: DataFrame,
+    rules: StudyRules = ATTEMPT_RATE,
+    extra: tuple[str, ...] = (),
+) -> DataFrame:
+    """Rostered intervals with fish attributes (unregistered fish drop), the gap clock and day_interval."""
+    fish = register.select("tag", "species", "fl", "weight", "capture_date")
+    r = rostered_intervals(intervals, roster, trials, extra).join(fish, "tag")
     if rules.species is not None:
         r = r.where(F.col("species").isin(list(rules.species)))
     r = r.withColumns({

@@ -58,18 +58,19 @@ def checked_calendar(trials: DataFrame, calendar: str = "trials") -> DataFrame:
     """The calendar with copies collapsed, after refusing conflicts, empty intervals and overlaps."""
     # The calendar is small and every check rescans it, so the checks read an in-memory copy.
     trials = trials.select(*TRIAL_COLUMNS).cache()
-    blocking = validate_calendar(trials, calendar).where(F.col("problem").isin(*BLOCKING_PROBLEMS)).limit(20).collect()
+    try:
+        blocking = validate_calendar(trials, calendar).where(F.col("problem").isin(*BLOCKING_PROBLEMS)).limit(20).collect()
+    finally:
+        trials.unpersist()
     if blocking:
         found = ", ".join(f"{r.problem} {r.trial}" + (f"/{r.other}" if r.other is not None else "") for r in blocking)
         raise CalendarError(f"calendar {calendar!r} cannot be used: {found}")
-    checked = distinct_trials(trials).cache()
-    trials.unpersist()
-    return checked
+    return distinct_trials(trials).cache()
 
 
 def clean_species(col: str = "species"):
     """Species code trimmed and upper-cased; empty becomes null."""
-    s = F.upper(F.trim(F.col(col)))
+    s = F.upper(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
     return F.when(s != "", s)
 
 

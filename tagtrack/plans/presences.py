@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtrack.functions.timecols import seconds_between
+from tagtrack.functions.timecols import minutes_between
 from tagtrack.operators.presences import classify_presences as classify
 from tagtrack.operators.presences import ruled_cells
 from tagtrack.plans.chain_sql import attempt_ctes, chain_ctes
@@ -24,6 +25,17 @@ def classify_presences(spark: SparkSession, folder: str) -> DataFrame:
     return presences(open_study(spark, folder)).select(*CLASSIFY_COLUMNS)
 
 
+def presence_gap_clock(spark: SparkSession, folder: str) -> DataFrame:
+    """Every presence with the time until the fish's next one (null if it never came back)."""
+    return presence_gaps(presences(open_study(spark, folder)))
+
+
+def presence_gaps(found: DataFrame) -> DataFrame:
+    following = F.lead("start_ts").over(Window.partitionBy("tag").orderBy("presence"))
+    p = found.select("tag", "presence", "start_ts", "stop_ts", "max_antenna", "category", following.alias("next_start"))
+    return p.withColumn("gap_min", minutes_between("stop_ts", "next_start"))
+
+
 def category_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Presences and tags per (date, first configuration, category)."""
     st = open_study(spark, folder)

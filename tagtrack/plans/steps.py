@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tagtrack.functions.timecols import seconds_between
 from tagtrack.operators.presences import classify_presences as classify
-from tagtrack.operators.survival import RATE_COLUMNS, attempt_rate_rows, risk_intervals
+from tagtrack.operators.survival import RATE_COLUMNS, attempt_rate_rows, risk_intervals, rostered_intervals
 from tagtrack.plans.products import DMAX_EXTRA, attempt_rate_table
 from tagtrack.plans.reads import sessionized_reads
 from tagtrack.plans.study import Study, attempts, cells, open_study
@@ -152,9 +152,9 @@ def presence_endpoints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summarize_attempts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per attempt: start, stop, highest and lowest antenna, first trial and configuration, category."""
+    """Per attempt: start, stop, highest, lowest, first and last antenna, first trial and configuration, category."""
     a = attempts(open_study(spark, folder))
-    return a.select("tag", "presence", "attempt_start", "attempt_stop", "max_antenna", "min_antenna", "trial",
+    return a.select("tag", "presence", "attempt_start", "attempt_stop", "max_antenna", "min_antenna", "first_antenna", "last_antenna", "trial",
                     "configuration", "category", "event")
 
 
@@ -226,21 +226,26 @@ def join_roster(spark: SparkSession, folder: str) -> DataFrame:
 
 def censored_non_attempters(spark: SparkSession, folder: str) -> DataFrame:
     """Interval rows of rostered fish that never attempted in a trial: event 0 over the whole trial."""
-    r = _rate_rows(open_study(spark, folder))
-    return r.where(F.col("presence").isNull() & F.col("category").isNull()).select(
+    return non_attempter_rows(open_study(spark, folder))
+
+
+def non_attempter_rows(study: Study) -> DataFrame:
+    r = rostered_intervals(_risk(study), study.roster, study.trials)
+    return r.where(F.col("_observed").isNull()).select(
         "tag", "trial", "event", "start_cond1", "stop_cond1")
 
 
 def enrich_trials(spark: SparkSession, folder: str) -> DataFrame:
     """Interval rows with trial attributes re-read by trial id (unknown trials drop)."""
-    r = _rate_rows(open_study(spark, folder))
+    st = open_study(spark, folder)
+    r = rostered_intervals(_risk(st), st.roster, st.trials)
     return r.select("tag", "trial", "presence", "event", "configuration", "flow", "temp", "date")
 
 
 def enrich_subjects(spark: SparkSession, folder: str) -> DataFrame:
     """Interval rows with fish attributes (unregistered fish drop), every species."""
-    r = _rate_rows(open_study(spark, folder))
-    return r.select("tag", "trial", "presence", "event", "species", "fl", "holding_days")
+    r = _rate_rows(open_study(spark, folder), extra=("weight",))
+    return r.select("tag", "trial", "presence", "event", "species", "fl", "weight", "holding_days")
 
 
 def gap_clock(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), mode: str = "overwrite") -> str:
     """Write ``df`` to ``path``; each partition column becomes a folder level."""
     if partition_by:
-        # One task per partition value writes its files, instead of every task writing every value.
-        w = df.repartition(*partition_by).write.mode(mode).partitionBy(*partition_by)
+        # Few tasks write each value; adaptive execution splits values too large for one.
+        w = df.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode(mode).partitionBy(*partition_by)
     else:
         w = df.write.mode(mode)
     w.parquet(path)

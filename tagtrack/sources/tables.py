@@ -26,19 +26,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that scans as fewer partitions than the session has cores.
-
-    A large input already scans as many splits and is returned unchanged; a
-    small file with a single row group would otherwise run all work before
-    the first shuffle in one task.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def readable_reads(detections: DataFrame) -> DataFrame:
     """Reads with a tag and a time, keyed by (source_file, line_no); copies are not yet collapsed."""
     return detections.where(F.col("tag").isNotNull() & F.col("ts").isNotNull()).select(*READ_COLUMNS)

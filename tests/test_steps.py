@@ -44,3 +44,44 @@ def test_every_rostered_registered_fish_has_rows_in_each_trial(spark, data_dir):
     expected = st.roster.select("tag", "trial").distinct().join(registered, "tag").join(
         st.trials.select("trial"), "trial")
     assert expected.join(rows, ["tag", "trial"], "left_anti").count() == 0
+
+
+def hand_study(spark):
+    """The worked example, with fish 4 unregistered."""
+    from tagtrack.plans.study import Study
+    from builders import hand_study_tables
+
+    tables = hand_study_tables(spark)
+    tables["fish"] = tables["fish"].where("tag != 4")
+    return Study(spark, None, tables=tables)
+
+
+def test_unregistered_fish_keep_their_waits(spark):
+    from tagtrack.operators.survival import roster_non_attempters
+    from tagtrack.plans.study import attempts
+
+    st = hand_study(spark)
+    rows = {(r.tag, r.trial, r.event, r.stop_cond1) for r in steps.non_attempter_rows(st).collect()}
+    missing = roster_non_attempters(st.roster, attempts(st), st.trials).collect()
+    assert rows == {(r.tag, r.trial, 0, r.at_risk_min) for r in missing}
+    assert 4 in {tag for tag, *_ in rows}
+
+
+def test_gaps_between_presences(spark):
+    st = hand_study(spark)
+    gaps = presences.presence_gaps(presences.presences(st)).orderBy("tag", "presence").collect()
+    fish = [r for r in gaps if r.tag == 1]
+    # The fish rests from 09:30:04 to 09:32:00, which does not end its presence.
+    assert [r.gap_min for r in fish][-1] is None and all(r.gap_min * 60 > 40 for r in fish[:-1])
+    assert fish[0].gap_min == (fish[1].start_ts - fish[0].stop_ts).total_seconds() / 60
+
+
+def test_building_the_chain_starts_no_job_for_reads(spark):
+    from tagtrack.operators.sessions import detection_lags
+
+    st = hand_study(spark)
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("lags only planned", "")
+    detection_lags(st.detections.select("source_file", "line_no", "tag", "antenna", "ts"))
+    assert not tracker.getJobIdsForGroup("lags only planned")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

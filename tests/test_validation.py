@@ -53,3 +53,19 @@ def test_roster_problems(spark):
            for r in validate_roster(roster, cal, fish).collect()}
     assert out == {(10, 2): (2, False, False, False), (10, 1): (1, False, True, False),
                    (11, 2): (1, False, False, True), (10, 9): (1, True, False, False)}
+
+
+def test_a_corrected_calendar_is_accepted_in_the_same_session(spark, tmp_path):
+    path = str(tmp_path / "trials.parquet")
+    wrong = trials(spark, [(1, "08:00:00", "09:30:00", "08:00:00", "SDB"), (2, "09:00:00", "12:00:00", "09:00:00", "100")])
+    right = trials(spark, [(1, "08:00:00", "09:00:00", "08:00:00", "SDB"), (2, "09:00:00", "12:00:00", "09:00:00", "100")])
+    wrong.write.parquet(path)
+    with pytest.raises(CalendarError):
+        checked_calendar(spark.read.parquet(path))
+    right.write.mode("overwrite").parquet(path)
+    assert checked_calendar(spark.read.parquet(path)).count() == 2
+
+
+def test_species_lose_any_white_space(spark):
+    fish = spark.createDataFrame([(1, " r\t", None, None, None)], FISH)
+    assert validate_fish_register(fish).head().species == "R"
