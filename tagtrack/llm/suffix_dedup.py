@@ -31,7 +31,9 @@ LENGTH = 50
 #: Bytes of a gram; every string of LENGTH bytes holds LENGTH - GRAM + 1 of them.
 GRAM = 24
 #: Bytes of text in a block of documents, and bytes of the corpus for each bucket.
-BLOCK_BYTES, BUCKET_BYTES = 8 << 20, 16 << 20
+BLOCK_BYTES, BUCKET_BYTES = 8 << 20, 8 << 20
+#: Suffixes that are sorted at a time, in whole groups.
+SORTED = 1 << 18
 
 _CHUNK = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
@@ -211,11 +213,17 @@ class SuffixSort:
 
     def sort(self, suffixes: np.ndarray, group: np.ndarray) -> np.ndarray:
         """Merge sort of the suffixes within each group; ``group`` is in ascending order."""
-        order = suffixes.copy()
-        first = np.flatnonzero(np.append(True, group[1:] != group[:-1])) if len(group) else np.zeros(0, np.int64)
+        if not len(suffixes):
+            return suffixes
+        first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+        cuts = first[np.flatnonzero(np.diff(first // SORTED, prepend=-1))]
         sizes = np.diff(first, append=len(group))
-        width = 1
-        while len(sizes) and width < sizes.max():
+        parts = np.split(sizes, np.searchsorted(first, cuts[1:]))
+        return np.concatenate([self._merge(suffixes[a : a + n.sum()], n) for a, n in zip(cuts, parts)])
+
+    def _merge(self, suffixes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        order, first, width = suffixes.copy(), np.cumsum(sizes) - sizes, 1
+        while width < sizes.max():
             item, at = expand(np.where(sizes > width, sizes, 0))  # groups that are not yet in order
             base, size = first[item], sizes[item]
             run = at // width
