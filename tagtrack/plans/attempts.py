@@ -12,6 +12,8 @@ from tagtrack.operators.survival import roster_non_attempters as non_attempters_
 from tagtrack.plans.chain_sql import REGISTER_CTES, attempt_ctes, chain_ctes
 from tagtrack.plans.study import Study, attempts, open_study
 from tagtrack.rules import DMAX
+from tagtrack.session import run_folder
+from tagtrack.sources.sinks import write_and_reload
 
 DECILES = tuple(round(0.1 * i, 1) for i in range(1, 10))
 QUANTILE_ACCURACY = 100_000
@@ -136,15 +138,41 @@ def fastest_ascents(spark: SparkSession, folder: str, top: int = 10, top_antenna
     )
 
 
+def median_of_counts(counts: DataFrame, groups: tuple[str, ...], value: str, width: float = 1.0) -> DataFrame:
+    """Exact ``median`` per group of a table with one row for each group and ``value``, and its number ``n``.
+
+    Values are dealt into ranges of ``width``. Totals of the ranges tell which one or two hold the middle, and
+    only values of those are put in order, so no task holds all values of a group. Null groups are groups.
+    """
+    ranged = counts.withColumn("_range", F.floor(F.col(value) / width))
+    group = Window.partitionBy(*groups)
+    total, through = F.sum("_n").over(group), F.sum("_n").over(group.orderBy("_range"))
+    ranges = ranged.groupBy(*groups, "_range").agg(F.sum("n").alias("_n")).select(
+        F.struct(*groups, "_range").alias("_of"), (through - F.col("_n")).alias("_before"), through.alias("_through"),
+        F.floor((total + 1) / 2).alias("_low"), (F.floor(total / 2) + 1).alias("_high"),
+    )
+    middle = ranges.where((F.col("_before") < F.col("_high")) & (F.col("_through") >= F.col("_low")))
+    same = [F.col(c).eqNullSafe(F.col("_of")[c]) for c in (*groups, "_range")]
+    upto = F.col("_before") + F.sum("n").over(Window.partitionBy(*groups, "_range").orderBy(value))
+    placed = ranged.join(middle, same).withColumn("_upto", upto)
+    holds = lambda place: ((F.col("_upto") - F.col("n") < F.col(place)) & (F.col("_upto") >= F.col(place))).cast("int")
+    return placed.groupBy(*groups).agg((F.sum(F.col(value) * (holds("_low") + holds("_high"))) / 2).alias("median"))
+
+
 def attempt_duration_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per species and configuration: attempts, mean, exact median and longest duration."""
-    a = _registered_attempts(open_study(spark, folder))
-    return a.groupBy("species", "configuration").agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.avg("duration_s").alias("mean_s"),
-        F.median("duration_s").alias("median_s"),
+    groups = ("species", "configuration")
+    counts = _registered_attempts(open_study(spark, folder)).groupBy(*groups, "duration_s").agg(F.count(F.lit(1)).alias("n"))
+    counts = write_and_reload(counts, run_folder(spark, "attempt_durations"))
+    stats = counts.groupBy(*groups).agg(
+        F.sum("n").alias("attempts"),
+        (F.sum(F.col("duration_s") * F.col("n")) / F.sum("n")).alias("mean_s"),
         F.max("duration_s").alias("max_s"),
     )
+    medians = median_of_counts(counts, groups, "duration_s").select(F.struct(*groups).alias("_of"), F.col("median").alias("median_s"))
+    return stats.join(medians, [F.col(c).eqNullSafe(F.col("_of")[c]) for c in groups]).select(
+        *groups, "attempts", "mean_s", "median_s", "max_s"
+    )
 
 
 def dmax_distribution(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -75,3 +76,18 @@ def video_clips(spark: SparkSession, folder: str) -> DataFrame:
     """Video cut list, written partitioned by trial."""
     df = video_clip_table(open_study(spark, folder))
     return write_and_reload(df, run_folder(spark, "video_clips"), ("trial",))
+
+
+def study_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all three products, each on its own calendar, and list what was written for each trial."""
+    exports = (("Dmax", "trials_2hr", max_ascent), ("AttemptRate", "trials", attempt_rate), ("Video", "trials", video_clips))
+    listed = []
+    for export, calendar, write in exports:
+        written = write(spark, folder).groupBy("trial").agg(
+            F.count(F.lit(1)).alias("n_rows"), F.countDistinct("tag").alias("fish"), F.count("presence").alias("attempts")
+        )
+        stops = open_study(spark, folder, calendar).trials.select("trial", "trial_stop")
+        listed.append(written.join(stops, "trial").select(
+            F.lit(export).alias("export"), "trial", F.lit(calendar).alias("calendar"), "trial_stop", "n_rows", "fish", "attempts"
+        ))
+    return reduce(DataFrame.unionByName, listed)
