@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 READ_KEY = ("source_file", "line_no")
 READ_COLUMNS = ("source_file", "line_no", "tag", "antenna", "ts")
@@ -21,9 +22,44 @@ TRIAL_COLUMNS = (
     "trial", "trial_start", "trial_stop", "t_start_attempt_rate", "date", "flow", "configuration", "temp",
 )
 
+_TYPES = {
+    "string": "StringType", "int": "IntegerType", "bigint": "LongType", "double": "DoubleType",
+    "boolean": "BooleanType", "timestamp_ntz": "TimestampNTZType", "date": "DateType",
+}
+
+
+def ddl_schema(ddl: str):
+    """A StructType from 'name type, ...' text, without needing a session."""
+    fields = []
+    for part in ddl.split(","):
+        name, kind = part.split()
+        fields.append(T.StructField(name, getattr(T, _TYPES[kind])()))
+    return T.StructType(fields)
+
+
+_CALENDAR = ddl_schema(
+    "trial bigint, trial_start timestamp_ntz, trial_stop timestamp_ntz, t_start_attempt_rate timestamp_ntz, "
+    "date date, flow string, configuration int, temp double"
+)
+#: Columns of every study table. A file with other types is refused, and a column that it lacks is null.
+SCHEMAS = {
+    "detections": ddl_schema(
+        "source_file string, line_no int, antenna bigint, tag bigint, ts timestamp_ntz, loaded_at timestamp_ntz"
+    ),
+    "log_files": ddl_schema("file_name string, downloaded_at timestamp_ntz, content string"),
+    "trials": _CALENDAR,
+    "trials_2hr": _CALENDAR,
+    "cameras": ddl_schema("trial bigint, video_start timestamp_ntz"),
+    "antennas": ddl_schema("antenna bigint, distance_m double"),
+    "fish": ddl_schema("tag bigint, species string, fl double, weight double, capture_date timestamp_ntz"),
+    "roster": ddl_schema("tag bigint, trial bigint"),
+    "excluded_tags": ddl_schema("tag bigint, configuration int, note string"),
+}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Load one study table stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Load one study table stored as ``<folder>/<name>.parquet``, with its stated columns."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def readable_reads(detections: DataFrame) -> DataFrame:
@@ -67,20 +103,3 @@ def distinct_trials(trials: DataFrame) -> DataFrame:
 
 def distinct_roster(roster: DataFrame) -> DataFrame:
     return roster.select("tag", "trial").distinct()
-
-
-_TYPES = {
-    "string": "StringType", "int": "IntegerType", "bigint": "LongType", "double": "DoubleType",
-    "boolean": "BooleanType", "timestamp_ntz": "TimestampNTZType", "date": "DateType",
-}
-
-
-def ddl_schema(ddl: str):
-    """A StructType from 'name type, ...' text, without needing a session."""
-    from pyspark.sql import types as T
-
-    fields = []
-    for part in ddl.split(","):
-        name, kind = part.split()
-        fields.append(T.StructField(name, getattr(T, _TYPES[kind])()))
-    return T.StructType(fields)
