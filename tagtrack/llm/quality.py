@@ -87,11 +87,9 @@ def normalised_line(line: Column) -> Column:
 def boilerplate(measured: DataFrame) -> DataFrame:
     """``host`` and ``hash`` of the lines that too many distinct documents of a host hold.
 
-    Documents with the same smallest and largest line hash are taken for copies of each other.
+    Only documents with the same whole text are copies of each other.
     """
-    hashes = F.col("lines.hash")
-    kind = F.xxhash64(F.array_min(hashes), F.array_max(hashes))
-    held = measured.where(F.size("lines") > 0).select("host", kind.alias("document"), F.array_distinct(hashes).alias("hashes"))
+    held = measured.where(F.size("lines") > 0).select("host", F.col("text_hash").alias("document"), F.array_distinct("lines.hash").alias("hashes"))
     documents = held.select("host", "document").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("documents"))
     lines = held.select("host", "document", F.explode("hashes").alias("hash")).distinct()
     counts = lines.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") >= LINE_DOCUMENTS)

@@ -150,6 +150,17 @@ def test_boilerplate_lines_go_and_depleted_documents_with_them(spark):
     assert all(kept[200 + i] == copied for i in range(60))  # copies don't make a text boilerplate
 
 
+def test_documents_of_many_shared_lines_and_few_own_ones_count_each(spark):
+    rng = random.Random(6)
+    own = ["\n".join(" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(40)) for _ in range(2)) for _ in range(30)]
+    menu = "\n".join(a + b for a in "stuvwxyz" for b in "abcdefgh")
+    rows = [(i, f"{menu}\n{t}", "h") for i, t in enumerate(own)]
+    rows += [(100 + i, f"few hold this\n{own[i % 15]}", "h") for i in range(45)]  # 15 texts, three copies of each
+    kept = {r.doc_id: r.text for r in quality.keep_good(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()}
+    assert [kept[i] for i in range(30)] == own
+    assert all(kept[100 + i] == rows[30 + i][1] for i in range(45))
+
+
 def test_near_duplicates_match_all_pairs(docs, pairs, monkeypatch):
     def fingerprint(t):
         w = (t or "").encode().lower().split()
