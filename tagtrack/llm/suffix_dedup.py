@@ -5,7 +5,8 @@ the suffixes of the whole corpus would move every byte many times, so three exch
 
 1. Documents are dealt out in blocks. The smallest hash of the short grams inside a string of ``LENGTH``
    bytes depends on that string alone, so equal strings share it wherever they stand. Each block sends its
-   distinct hashes, four bytes each, to the bucket of the hash, which answers with one bit: seen elsewhere?
+   distinct hashes, four bytes each, to the bucket of the hash, which answers with two bits: seen elsewhere,
+   and crowded?
 2. Of text whose hash is shared, a block sends each distinct segment once, with its smallest document id.
 3. A bucket sorts the suffixes of segments that share a hash but differ, and tells each block which
    stretches start in a smaller document.
@@ -13,6 +14,11 @@ the suffixes of the whole corpus would move every byte many times, so three exch
 Suffixes are compared by prefix hashes: a binary search finds how far two of them agree, so that a comparison
 costs the logarithm of their length, in a merge sort. Neighbours that seem equal are compared byte by byte.
 However often a passage repeats, a bucket gets it at most once from each block.
+
+Where many documents share a passage, the segments at its edges also hold some of each document's own text, so
+all differ but share a hash. Such a crowded hash would fill one bucket. Its segments are therefore cut into
+their single strings of ``LENGTH`` bytes. A block sends each distinct one once, to the bucket of a hash of the
+whole string.
 """
 
 from __future__ import annotations
@@ -34,6 +40,8 @@ GRAM = 24
 BLOCK_BYTES, BUCKET_BYTES = 8 << 20, 8 << 20
 #: Suffixes that are sorted at a time, in whole groups.
 SORTED = 1 << 18
+#: Strings that may share their smallest gram before it counts as crowded.
+CROWD = 1 << 18
 
 _CHUNK = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
@@ -59,15 +67,26 @@ class PrefixHashes:
         return (self.sums[end] - self.sums[start]) * self.shift[start]
 
 
-def gram_hashes(text: np.ndarray) -> np.ndarray:
-    """A well mixed hash of every gram."""
-    n = len(text) - GRAM + 1
-    hashes = PrefixHashes(text).of(slice(0, n), slice(GRAM, GRAM + n))
+def _mixed(hashes: np.ndarray) -> np.ndarray:
     hashes ^= hashes >> np.uint64(31)
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
     return hashes ^ (hashes >> np.uint64(29))
 
 
+def gram_hashes(text: np.ndarray) -> np.ndarray:
+    """A well mixed hash of every gram."""
+    n = len(text) - GRAM + 1
+    return _mixed(PrefixHashes(text).of(slice(0, n), slice(GRAM, GRAM + n)))
+
+
+def string_hashes(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A well mixed hash of the string of LENGTH bytes at each of the ``starts``."""
+    hashes = np.zeros(len(starts), np.uint64)
+    for i, power in enumerate(_powers(_BASE, LENGTH)):
+        hashes += (text[starts + i].astype(np.uint64) + np.uint64(1)) * power
+    return _mixed(hashes)
+
+
 def smallest_gram(text: np.ndarray) -> np.ndarray:
     """For every string of LENGTH bytes, the smallest hash of its grams."""
     low, width, grams = gram_hashes(text), 1, LENGTH - GRAM + 1
@@ -102,6 +121,23 @@ class Segments:
     def __getitem__(self, chosen: np.ndarray) -> Segments:
         return Segments(self.start[chosen], self.starts[chosen], self.document[chosen], self.gram[chosen])
 
+    def __add__(self, other: Segments) -> Segments:
+        return Segments(*(np.concatenate(pair) for pair in zip(vars(self).values(), vars(other).values())))
+
+
+@dataclass
+class Shared:
+    """The segments of a block with a gram that two documents have, and what the block sends of them."""
+
+    segments: Segments
+    number: np.ndarray  # of each segment's distinct text
+    texts: int  # how many distinct texts there are
+    sent: Segments  # the first segment of each distinct text (the smallest id has it), then that of each string
+    text: np.ndarray  # for every string of a text with a crowded gram: the text,
+    at: np.ndarray  # its place there,
+    string: np.ndarray  # and the number of the distinct string
+    by_bucket: dict[int, np.ndarray]  # places in ``sent``; texts that are cut into strings are in no bucket
+
 
 class Block:
     """The documents of one block as one run of bytes, and its segments."""
@@ -131,8 +167,9 @@ class Block:
         parts = [np.concatenate(p) for p in zip(*found)] if found else [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.uint64)]
         return Segments(*parts)
 
-    def grams(self, buckets: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Of each bucket: its distinct grams in order, and whether two documents of this block have them."""
+    def grams(self, buckets: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Of each bucket: its distinct grams in order, whether two documents of this block have them, and how
+        many strings do."""
         gram, document = self.segments.gram, self.segments.document
         order = np.lexsort((gram, gram % np.uint64(buckets)))
         gram, document = gram[order], document[order]
@@ -140,30 +177,45 @@ class Block:
             return
         first = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
         shared = np.minimum.reduceat(document, first) != np.maximum.reduceat(document, first)
+        strings = np.add.reduceat(self.segments.starts[order], first)
         gram = gram[first]
         bucket = gram % np.uint64(buckets)
         edges = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
         for a, b in zip(edges, [*edges[1:], len(gram)]):
-            yield int(bucket[a]), gram[a:b], shared[a:b]
-
-    def shared_segments(self, seen: dict[int, bytes], buckets: int) -> tuple[Segments, np.ndarray, np.ndarray, dict[int, np.ndarray]]:
-        """Segments with a gram that two documents have; for each its distinct text's number; the first segment
-        of each distinct text (the smallest id has it); and the distinct texts by bucket."""
-        shared = [np.zeros(0, np.uint64)]
-        for bucket, gram, here in self.grams(buckets):
-            bits = np.unpackbits(np.frombuffer(seen[bucket], np.uint8), count=len(gram)).astype(bool)
-            shared.append(gram[bits | here])
-        segments = self.segments[contained(self.segments.gram, np.sort(np.concatenate(shared)))]
+            yield int(bucket[a]), gram[a:b], shared[a:b], strings[a:b]
+
+    def distinct(self, segments: Segments) -> tuple[np.ndarray, np.ndarray]:
+        """For each segment its distinct text's number; and the first segment of each distinct text."""
         known: dict[bytes, int] = {}
         ends = segments.start + segments.starts + LENGTH - 1
         number = np.fromiter(
             (known.setdefault(self.data[a:b], len(known)) for a, b in zip(segments.start.tolist(), ends.tolist())), np.int64, len(ends)
         )
-        first = np.unique(number, return_index=True)[1]
-        bucket = (segments.gram[first] % np.uint64(buckets)).astype(np.int64)
+        return number, np.unique(number, return_index=True)[1]
+
+    def shared(self, seen: dict[int, bytes], buckets: int) -> Shared:
+        shared, crowded = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+        for bucket, gram, here, _ in self.grams(buckets):
+            elsewhere, crowd = np.unpackbits(np.frombuffer(seen[bucket], np.uint8), count=2 * len(gram)).astype(bool).reshape(2, -1)
+            shared.append(gram[elsewhere | here])
+            crowded.append(gram[crowd])
+        segments = self.segments[contained(self.segments.gram, np.sort(np.concatenate(shared)))]
+        number, first = self.distinct(segments)
+        texts = segments[first]
+        cut = np.flatnonzero(contained(texts.gram, np.sort(np.concatenate(crowded))))
+        item, at = expand(texts.starts[cut])
+        text = cut[item]
+        strings = Segments(texts.start[text] + at, np.ones_like(at), texts.document[text], texts.gram[text])
+        string, once = self.distinct(strings)
+        strings = strings[once]
+        strings.gram = string_hashes(np.frombuffer(self.data, np.uint8), strings.start)
+        sent = texts + strings
+        mailed = np.delete(np.arange(len(sent.start)), cut)
+        bucket = (sent.gram[mailed] % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         edges = np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0)) if len(order) else []
-        return segments, number, first, {int(bucket[order[a]]): order[a:b] for a, b in zip(edges, [*edges[1:], len(order)])}
+        by_bucket = {int(bucket[order[a]]): mailed[order[a:b]] for a, b in zip(edges, [*edges[1:], len(order)])}
+        return Shared(segments, number, len(first), sent, text, at, string, by_bucket)
 
 
 def _packed(*arrays: np.ndarray | bytes) -> bytes:
@@ -261,6 +313,15 @@ class SuffixSort:
         return out
 
 
+def stretches(segment: np.ndarray, at: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Runs (of dtype ``_RUN``) of neighbouring strings with one owner."""
+    first = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (segment[1:] != segment[:-1]))[: len(owner)])
+    runs = np.zeros(len(first), _RUN)
+    runs["segment"], runs["start"], runs["owner"] = segment[first], at[first], owner[first]
+    runs["end"] = runs["start"] + np.diff(first, append=len(owner))
+    return runs
+
+
 def owners(texts: list[bytes], group: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The smallest owner of every string of LENGTH bytes that starts in the distinct ``texts``.
 
@@ -285,11 +346,7 @@ def owners(texts: list[bytes], group: np.ndarray, owner: np.ndarray) -> tuple[np
         order = np.argsort(part, kind="stable")
         found = np.empty(len(item), np.int64)
         found[order] = suffixes.smallest_owner(suffix[order], part[order], owner[mixed][item][order])
-        first = np.flatnonzero(np.append(True, (found[1:] != found[:-1]) | (item[1:] != item[:-1])))
-        more = np.zeros(len(first), _RUN)
-        more["segment"], more["start"], more["owner"] = mixed[item[first]], at[first], found[first]
-        more["end"] = more["start"] + np.diff(first, append=len(found))
-        runs = np.concatenate([runs, more])
+        runs = np.concatenate([runs, stretches(mixed[item], at, found)])
     runs = runs[np.argsort(runs["segment"], kind="stable")]
     return runs, np.bincount(runs["segment"], minlength=len(texts))
 
@@ -305,16 +362,21 @@ _MAIL_DDL = "block bigint, bucket bigint, payload binary"
 
 def send_grams(table: pa.Table, buckets: int) -> pa.Table:
     block = table.column("block")[0].as_py()
-    mail = [(block, b, _packed((gram >> np.uint64(32)).astype("<u4"))) for b, gram, _ in Block(table).grams(buckets)]
+    mail = []
+    for bucket, gram, _, strings in Block(table).grams(buckets):
+        # Strings are counted in lots of LENGTH; most grams have less than one, and zeros take no room.
+        mail.append((block, bucket, _packed((gram >> np.uint64(32)).astype("<u4"), (strings // LENGTH).astype("<u4"))))
     return _rows(mail, _MAIL, _MAIL_TYPES)
 
 
-def answer_grams(table: pa.Table) -> pa.Table:
-    """A bit for each gram that a block sent: does another block have it?"""
-    sent = [np.frombuffer(_unpacked(p, 1)[0], "<u4") for p in table.column("payload").to_pylist()]
-    grams = np.sort(np.concatenate(sent))
-    shared = grams[1:][grams[1:] == grams[:-1]]
-    bits = [np.packbits(contained(s, shared)).tobytes() for s in sent]
+def answer_grams(table: pa.Table, crowd: int) -> pa.Table:
+    """Two bits for each gram that a block sent, first all of one kind: does another block have it, and can
+    more than ``crowd`` strings share it?"""
+    sent = [[np.frombuffer(part, "<u4") for part in _unpacked(p, 2)] for p in table.column("payload").to_pylist()]
+    grams, number, blocks = np.unique(np.concatenate([gram for gram, _ in sent]), return_inverse=True, return_counts=True)
+    lots = blocks + np.bincount(number, np.concatenate([lots for _, lots in sent]))
+    shared, crowded = grams[blocks > 1], grams[lots * LENGTH > crowd]
+    bits = [np.packbits([contained(gram, shared), contained(gram, crowded)]).tobytes() for gram, _ in sent]
     return pa.table([table.column("block"), table.column("bucket"), pa.array(bits, pa.binary())], names=list(_MAIL))
 
 
@@ -326,9 +388,9 @@ def send_segments(table: pa.Table, seen: pa.Table, buckets: int) -> pa.Table:
     if not table.num_rows:
         return _rows([], _MAIL, _MAIL_TYPES)
     block, mail = Block(table), []
-    segments, _, first, by_bucket = block.shared_segments(_mail(seen), buckets)
-    for bucket, chosen in by_bucket.items():
-        s = segments[first[chosen]]
+    shared = block.shared(_mail(seen), buckets)
+    for bucket, chosen in shared.by_bucket.items():
+        s = shared.sent[chosen]
         ends = s.start + s.starts + LENGTH - 1
         text = b"".join(block.data[a:b] for a, b in zip(s.start.tolist(), ends.tolist()))
         sent = _packed(text, (ends - s.start).astype("<u4"), s.gram, block.ids[s.document])
@@ -368,19 +430,24 @@ _RESULT_DDL = "doc_id bigint, n_bytes bigint, kept binary, removed array<struct<
 def remove_repeats(table: pa.Table, seen: pa.Table, told: pa.Table, buckets: int) -> pa.Table:
     """The documents of a block without the stretches that start in a document with a smaller id."""
     block = Block(table)
-    segments, number, first, by_bucket = block.shared_segments(_mail(seen), buckets)
-    # Where another document of this block has the same segment, the smallest id keeps it.
-    here = np.zeros(len(first), _RUN)
-    here["segment"], here["end"] = np.arange(len(first)), segments.starts[first]
-    here["owner"] = block.ids[segments.document[first]]
+    shared = block.shared(_mail(seen), buckets)
+    segments, number, texts, sent = shared.segments, shared.number, shared.texts, shared.sent
+    # Where another document of this block has the same segment or string, the smallest id keeps it.
+    here = np.zeros(len(sent.start), _RUN)
+    here["segment"], here["end"] = np.arange(len(here)), sent.starts
+    here["owner"] = block.ids[sent.document]
     runs, answers = [here], _mail(told)
-    for bucket, chosen in by_bucket.items():
+    for bucket, chosen in shared.by_bucket.items():
         more = np.frombuffer(_unpacked(answers[bucket], 1)[0], _RUN).copy()
         more["segment"] = chosen[more["segment"]]
         runs.append(more)
     runs = np.concatenate(runs)
+    single = runs["segment"] >= texts
+    least = here["owner"][texts:].copy()
+    np.minimum.at(least, runs["segment"][single] - texts, runs["owner"][single])
+    runs = np.concatenate([runs[~single], stretches(shared.text, shared.at, least[shared.string])])
     runs = runs[np.argsort(runs["segment"], kind="stable")]
-    counts = np.bincount(runs["segment"], minlength=len(first))
+    counts = np.bincount(runs["segment"], minlength=texts)
     item, part = expand(counts[number])
     run = runs[(np.cumsum(counts) - counts)[number[item]] + part]
     gone = run["owner"] < block.ids[segments.document[item]]
@@ -408,12 +475,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
     total = docs.agg(F.sum(F.octet_length(F.coalesce("text", F.lit(""))))).head()[0] or 0
-    blocks, buckets = total // BLOCK_BYTES + 1, total // BUCKET_BYTES + 1
+    blocks, buckets, crowd = total // BLOCK_BYTES + 1, total // BUCKET_BYTES + 1, CROWD
     block = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).alias("block")
     dealt = docs.select(block, F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
 
     grams = dealt.groupBy("block").applyInArrow(lambda t: send_grams(t, buckets), _MAIL_DDL)
-    seen = grams.groupBy("bucket").applyInArrow(answer_grams, _MAIL_DDL)
+    seen = grams.groupBy("bucket").applyInArrow(lambda t: answer_grams(t, crowd), _MAIL_DDL)
     sent = dealt.groupBy("block").cogroup(seen.groupBy("block")).applyInArrow(lambda t, s: send_segments(t, s, buckets), _MAIL_DDL)
     told = sent.groupBy("bucket").applyInArrow(answer_segments, _MAIL_DDL)
 

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -91,11 +92,28 @@ def test_repeated_passages_match_a_scan_of_every_string(docs, pairs, monkeypatch
             if first[t[k : k + 50]] < key(i):
                 gone[k : k + 50] = True
         expected[i, len(t), bytes(np.frombuffer(t, np.uint8)[~gone])] += 1
-    out = suffix_dedup.remove_repeated_passages(docs).collect()
-    assert Counter((r.doc_id, r.n_bytes, bytes(r.kept)) for r in out) == expected
+    for most in (suffix_dedup.CROWD, 200, 0):  # with 0, every shared string is looked up by itself
+        monkeypatch.setattr(suffix_dedup, "CROWD", most)
+        out = suffix_dedup.remove_repeated_passages(docs).collect()
+        assert Counter((r.doc_id, r.n_bytes, bytes(r.kept)) for r in out) == expected
     assert suffix_dedup.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_a_passage_of_many_documents_does_not_fill_one_group():
+    rng = random.Random(4)
+    own = lambda: "".join(rng.choices("abcdefgh ", k=60))
+    passage = own() + own()
+    blocks = [pa.table({"block": [b] * 500, "doc_id": range(500 * b, 500 * b + 500), "text": [(own() + passage + own()).encode() for _ in range(500)]}) for b in range(2)]
+    seen = suffix_dedup.answer_grams(pa.concat_tables(suffix_dedup.send_grams(t, 1) for t in blocks), 1000)
+    strings = Counter()
+    for b, table in enumerate(blocks):
+        for payload in suffix_dedup.send_segments(table, seen.slice(b, 1), 1).column("payload").to_pylist():
+            _, lengths, grams, _ = suffix_dedup._unpacked(payload, 4)
+            for n, gram in zip(np.frombuffer(lengths, "<u4").tolist(), np.frombuffer(grams, np.uint64).tolist()):
+                strings[gram] += n - suffix_dedup.LENGTH + 1
+    assert max(strings.values()) <= 1000
+
+
 def test_benchmark_windows_match_a_scan_of_every_window(spark, docs, pairs, texts):
     said = [" ".join(texts[k].split()[5:22]).upper() for k in (2, 9)]
     items = spark.createDataFrame([(1, said[0]), (2, said[1]), (2, said[1]), (3, "Past, numbered -- water"), (4, None), (5, ""), (None, "x")], "item_id int, text string")
