@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrack.llm import decontamination, licenses, mixing, pii, quality, secret_scan, sharding, simhash, suffix_dedup
-from tagtrack.llm.common import count_of, read_documents, spans_text
+import numpy as np
+
+from tagtrack.llm import bpe, decontamination, licenses, mixing, pii, quality, secret_scan, sharding, simhash, suffix_dedup, vector_codes
+from tagtrack.llm.common import count_of, read_documents, spans_text, stored
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,3 +96,25 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_sources(docs).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies"
     )
+
+
+def token_ids(spark: SparkSession, folder: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
+    """Length and digest of each document's token ids, and a digest of the text they decode to."""
+    model = bpe.read_model(tokenizer)
+    return bpe.decode(bpe.encode(read_documents(spark, folder), model), model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def vector_code_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of each vector, what it loses, and how much the vectors of its label lose together."""
+    vectors = spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet")
+    coded, books = vector_codes.compress_vectors(vectors, ["vec_id", "label"])
+    coded = stored(coded.select("row.*", "code", "error"), "coded-vectors")
+    entries = ",".join(str(int(x)) for book in books for x in np.ravel(book))
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.array_join(F.transform("code", lambda i: F.lower(F.lpad(F.hex(i), 2, "0"))), "").alias("code"),
+        "error", "label_error", F.sha2(F.lit(entries), 256).alias("codebooks_sha256"),
+    )
