@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 
@@ -20,15 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.decoders import Decoder
 
 from tagtrack.llm.common import stored
 
 #: Most words that are sent to every task, and the longest of them in bytes.
-TABLE, LONGEST = 1_000_000, 64
+TABLE, LONGEST = 250_000, 64
 #: Words outside the table that a task holds before it lets go of them; also distinct words counted at a time.
-HELD = 500_000
-#: Words handed to the tokenizer at a time.
-BATCH = 10_000
+HELD = 100_000
+#: Words handed to the tokenizer at a time, and texts put together at a time.
+BATCH, TEXTS = 10_000, 200
 
 
 def read_model(name: str, folder: str | None = None) -> str:
@@ -49,6 +50,11 @@ def load_tokenizer(model: str) -> Tokenizer:
     return tokenizer
 
 
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, since ids and pieces take several times the room of their text."""
+    return (batch.slice(start, TEXTS) for batch in batches for start in range(0, batch.num_rows, TEXTS))
+
+
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words and how often they occur; a word comes again whenever the task has let go of it."""
     counts: Counter[bytes] = Counter()
@@ -111,7 +117,7 @@ def encode_texts(batches: Iterator[pa.RecordBatch], table, model: str) -> Iterat
     tokenizer, known = load_tokenizer(model), table.value
     words, ids = known.column("word").to_pylist(), known.column("ids").combine_chunks()
     numbers, held = WordNumbers(words), [ids]
-    for batch in batches:
+    for batch in portions(batches):
         lengths: list[int] = []
 
         def split() -> Iterator[list[bytes]]:
@@ -132,40 +138,48 @@ def encode_texts(batches: Iterator[pa.RecordBatch], table, model: str) -> Iterat
             numbers, held = WordNumbers(words), [ids]
 
 
-def encode(docs: DataFrame, model: str) -> DataFrame:
+def join_pieces(batches: Iterator[pa.RecordBatch], pieces: list[str], decoder: Decoder | None) -> Iterator[pa.RecordBatch]:
+    """Rows with the text of their ``ids``: each id is joined with the table of all pieces, which every task holds."""
+    table = pa.array(pieces, pa.string())
+    for batch in portions(batches):
+        ids = batch.column("ids")
+        edges = ids.offsets.to_numpy()
+        found = pa.ListArray.from_arrays(pa.array(edges - edges[0]), table.take(ids.flatten()))
+        if decoder is None:
+            texts = pc.binary_join(found, " ")
+        else:
+            texts = pa.array([decoder.decode(p) for p in found.to_pylist()], pa.string())
+        yield batch.append_column("decoded", texts)
+
+
+def _joined(model: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    tokenizer = load_tokenizer(model)
+    pieces = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
+    return partial(join_pieces, pieces=pieces, decoder=tokenizer.decoder)
+
+
+def encode(docs: DataFrame, model: str, decoded: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` of every text, as the tokenizer encodes it whole, without special tokens around it.
 
     ``model`` is the content of a tokenizer file; the tokenizer must drop white space. Strings of its special
     tokens in a text become those tokens, as in the tokenizers library. One row comes out for each row in; null
-    and empty texts have no ids; other columns are ignored; an empty table stays empty.
+    and empty texts have no ids; other columns are ignored; an empty table stays empty. With ``decoded``, the
+    same tasks also decode the ids, as ``decode`` does.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     table = docs.sparkSession.sparkContext.broadcast(word_table(texts.select("text"), model).toArrow())
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(partial(encode_texts, table=table, model=model), f"doc_id {kind}, ids array<int>")
-
-
-def join_pieces(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
-    """Each id replaced by its piece of text, a join with the table of all pieces, which every task holds."""
-    tokenizer = load_tokenizer(model)
-    pieces = pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], pa.string())
-    for batch in batches:
-        ids = batch.column(1)
-        edges = ids.offsets.to_numpy()
-        found = pa.ListArray.from_arrays(pa.array(edges - edges[0]), pieces.take(ids.flatten()))
-        if tokenizer.decoder is None:
-            texts = pc.binary_join(found, " ")
-        else:
-            texts = pa.array([tokenizer.decoder.decode(p) for p in found.to_pylist()], pa.string())
-        yield pa.RecordBatch.from_arrays([batch.column(0), texts], names=["doc_id", "text"])
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>"
+    ids = partial(encode_texts, table=table, model=model)
+    if not decoded:
+        return texts.mapInArrow(ids, schema)
+    joined = _joined(model)
+    return texts.mapInArrow(lambda batches: joined(ids(batches)), f"{schema}, decoded string")
 
 
 def decode(encoded: DataFrame, model: str) -> DataFrame:
-    """All columns of ``encoded`` (``doc_id``, ``ids``), and ``decoded``, the text that the ids stand for.
+    """``doc_id`` and ``ids`` of ``encoded``, and ``decoded``, the text that the ids stand for.
 
     Special tokens are kept. Null and empty lists give empty texts. Ids must be in the vocabulary.
     """
-    struct = F.struct("doc_id", "ids").alias("row")
-    kind = encoded.select(struct).schema["row"].dataType.simpleString()
-    rows = encoded.select(struct, F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
-    return rows.mapInArrow(partial(join_pieces, model=model), f"doc_id {kind}, text string").select("doc_id.*", F.col("text").alias("decoded"))
+    kind = encoded.schema["doc_id"].dataType.simpleString()
+    return encoded.select("doc_id", "ids").mapInArrow(_joined(model), f"doc_id {kind}, ids array<int>, decoded string")

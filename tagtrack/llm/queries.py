@@ -100,8 +100,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, folder: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
     """Length and digest of each document's token ids, and a digest of the text they decode to."""
-    model = bpe.read_model(tokenizer)
-    return bpe.decode(bpe.encode(read_documents(spark, folder), model), model).select(
+    return bpe.encode(read_documents(spark, folder), bpe.read_model(tokenizer), decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -36,7 +36,10 @@ def test_same_ids_and_text_as_the_library(spark, model, monkeypatch, table):
         return i, ids, library.decode(ids, skip_special_tokens=False)
 
     key = repr
-    assert sorted([(r.doc_id, r.ids, r.decoded) for r in out], key=key) == sorted([expected(r[0], r[1]) for r in rows], key=key)
+    plain = sorted([expected(r[0], r[1]) for r in rows], key=key)
+    assert sorted([(r.doc_id, r.ids, r.decoded) for r in out], key=key) == plain
+    if table == 5:
+        assert sorted(map(tuple, bpe.encode(docs, model, decoded=True).collect()), key=key) == plain
 
 
 def test_empty_table_and_lists(spark, model):
