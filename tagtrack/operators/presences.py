@@ -10,6 +10,9 @@ with map-side partial aggregation, which stays balanced however long one
 presence is. Presence-level work then runs over a handful of cells per
 presence, partitioned by (tag, presence).
 
+Two antennas can read a tag at one instant, so cells also keep the places of
+their first and last read in the tag's order by time, file and line.
+
 Reads at one instant share their trial (the trial depends on the time only,
 or is carried from the same earlier read), so cells of one presence never tie
 on time across different configurations or flows.
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tagtrack.functions.categories import category, cull
 from tagtrack.functions.timecols import seconds_between
-from tagtrack.operators.sessions import BUCKET, LOCAL, number_pieces
+from tagtrack.operators.sessions import BUCKET, LOCAL, PLACE, number_pieces
 from tagtrack.operators.intervals import attach_trial_columns
 from tagtrack.rules import ATTEMPT_RATE, StudyRules
 
@@ -43,6 +46,8 @@ def presence_cells(marked: DataFrame) -> DataFrame:
         F.max("ts").alias("last_ts"),
         F.min_by("trial", "ts").alias("first_trial"),
         F.max_by("trial", "ts").alias("last_trial"),
+        F.min(PLACE).alias("first_place"),
+        F.max(PLACE).alias("last_place"),
     )
     return (
         number_pieces(pieces)
@@ -53,6 +58,8 @@ def presence_cells(marked: DataFrame) -> DataFrame:
             F.max("last_ts").alias("last_ts"),
             F.min_by("first_trial", "first_ts").alias("first_trial"),
             F.max_by("last_trial", "last_ts").alias("last_trial"),
+            F.min("first_place").alias("first_place"),
+            F.max("last_place").alias("last_place"),
         )
     )
 
@@ -152,8 +159,8 @@ def measure_attempts(kept: DataFrame, trials: DataFrame) -> DataFrame:
         F.max("last_ts").alias("attempt_stop"),
         F.max("antenna").alias("max_antenna"),
         F.min("antenna").alias("min_antenna"),
-        F.min(F.struct("first_ts", "antenna"))["antenna"].alias("first_antenna"),
-        F.max(F.struct("last_ts", "antenna"))["antenna"].alias("last_antenna"),
+        F.min(F.struct("first_place", "antenna"))["antenna"].alias("first_antenna"),
+        F.max(F.struct("last_place", "antenna"))["antenna"].alias("last_antenna"),
         F.min_by("first_trial", "first_ts").alias("trial"),
         F.min(F.struct((-F.col("antenna")).alias("neg_antenna"), "first_ts", "first_trial")).alias("_peak"),
         F.min(F.struct("antenna", "first_ts")).alias("_low"),

@@ -35,6 +35,7 @@ from tagtrack.rules import ATTEMPT_RATE, StudyRules
 ORDER = ("ts", "source_file", "line_no")
 BUCKET = "_bucket"
 LOCAL = "_local"
+PLACE = "_place"
 TRIAL_ATTRIBUTES = ("flow", "configuration", "date", "trial_start", "trial_stop", "t_start_attempt_rate", "temp")
 
 
@@ -147,6 +148,8 @@ def mark_starts(
 ) -> DataFrame:
     """Flag presence starts and count them within each (tag, bucket) as ``_local``.
 
+    ``_place`` orders the reads of a tag by time, file and line: the bucket, then the place inside it.
+
     A read starts a presence when it is the tag's first read or its silence is
     strictly longer than ``rules.gap_s`` and (with ``bridge_resting``) it is
     not a resting fish; a gap of exactly ``gap_s`` continues the presence.
@@ -158,7 +161,10 @@ def mark_starts(
             df = flag_false_attempts(df, rules, gap)
         long_gap = long_gap & ~F.col("false_attempt")
     df = df.withColumn("is_start", F.col("lag_s").isNull() | long_gap)
-    return df.withColumn(LOCAL, F.sum(F.col("is_start").cast("int")).over(_running()))
+    return df.withColumns({
+        LOCAL: F.sum(F.col("is_start").cast("int")).over(_running()),
+        PLACE: F.shiftleft(F.col(BUCKET), 32) + F.row_number().over(_in_bucket()),
+    })
 
 
 def presence_offsets(marked: DataFrame) -> DataFrame:
@@ -203,4 +209,4 @@ def number_pieces(pieces: DataFrame) -> DataFrame:
 
 def sessionize(lagged: DataFrame, rules: StudyRules = ATTEMPT_RATE, bridge_resting: bool = True) -> DataFrame:
     """Read-level presences: every read with ``is_start`` and its presence number."""
-    return number_presences(mark_starts(lagged, rules, bridge_resting)).drop(LOCAL)
+    return number_presences(mark_starts(lagged, rules, bridge_resting)).drop(LOCAL, PLACE)

@@ -41,9 +41,11 @@ VIDEO_COLUMNS = (
 )
 
 
-def video_clip_table(study: Study, rules: StudyRules = VIDEO, configurations=(0, 212, 333)) -> DataFrame:
+def video_clip_table(
+    study: Study, rules: StudyRules = VIDEO, configurations=(0, 212, 333), seen: DataFrame | None = None
+) -> DataFrame:
     """Category 0 attempts as clips, offset in whole seconds (halves to even) from the recording start."""
-    a = attempts(study, rules)
+    a = attempts(study, rules, seen)
     cams = study.table("cameras").select("trial", "video_start")
     clips = a.join(cams, "trial").select(
         *[c for c in VIDEO_COLUMNS if c not in ("start_offset_s", "end_offset_s")],

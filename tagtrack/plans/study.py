@@ -83,6 +83,8 @@ def cells(study: Study, rules: StudyRules = ATTEMPT_RATE) -> DataFrame:
     return presence_cells(marked(study, rules))
 
 
-def attempts(study: Study, rules: StudyRules = ATTEMPT_RATE) -> DataFrame:
-    kept = kept_cells(cells(study, rules), excluded_pairs(study.excluded_tags), rules)
+def attempts(study: Study, rules: StudyRules = ATTEMPT_RATE, seen: DataFrame | None = None) -> DataFrame:
+    """Measured attempts; ``seen`` takes presence cells already at hand, which do not depend on the rules kept here."""
+    seen = cells(study, rules) if seen is None else seen
+    kept = kept_cells(seen, excluded_pairs(study.excluded_tags), rules)
     return measure_attempts(kept, study.trials)

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tagtrack.plans import audits, chain_sql, logs, products, rates, reads
+from tagtrack.plans import audits, chain_sql, company, dataset, logs, products, rates, reads
 from tagtrack.plans import attempts as attempt_queries
 from tagtrack.plans import presences as presence_queries
 
@@ -29,6 +29,9 @@ CASES = {
     "attempt_rate_all_species": (products.attempt_rate_all_species, chain_sql.ATTEMPT_RATE_ALL_SPECIES_SQL),
     "max_ascent": (products.max_ascent, chain_sql.MAX_ASCENT_SQL),
     "video_clips": (products.video_clips, chain_sql.VIDEO_CLIPS_SQL),
+    "attempt_dataset": (dataset.attempt_dataset, dataset.ATTEMPT_DATASET_SQL),
+    "shared_clips": (company.shared_clips, company.SHARED_CLIPS_SQL),
+    "reach_passage": (company.reach_passage, company.REACH_PASSAGE_SQL),
     "validate_fish_register": (audits.validate_fish_register, chain_sql.VALIDATE_FISH_REGISTER_SQL),
 }
 
