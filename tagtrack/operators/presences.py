@@ -20,7 +20,7 @@ on time across different configurations or flows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtrack.functions.categories import category, cull
@@ -38,7 +38,9 @@ def presence_cells(marked: DataFrame) -> DataFrame:
 
     Reads are first reduced per (tag, bucket, local start count, configuration,
     flow, antenna); presence numbers are resolved on those pieces, and pieces
-    of one presence from different buckets are merged.
+    of one presence from different buckets are merged. ``silence_s`` is the
+    silence before the presence, in the cell of its first read, and infinite
+    for a tag's first presence.
     """
     pieces = marked.groupBy("tag", BUCKET, LOCAL, "configuration", "flow", "antenna").agg(
         F.count(F.lit(1)).alias("n"),
@@ -48,22 +50,35 @@ def presence_cells(marked: DataFrame) -> DataFrame:
         F.max_by("trial", "ts").alias("last_trial"),
         F.min(PLACE).alias("first_place"),
         F.max(PLACE).alias("last_place"),
+        F.max(F.when(F.col("is_start"), F.coalesce("lag_s", F.lit(float("inf"))))).alias("silence_s"),
     )
-    return (
-        number_pieces(pieces)
-        .groupBy("tag", "presence", "configuration", "flow", "antenna")
-        .agg(
-            F.sum("n").alias("n"),
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.min_by("first_trial", "first_ts").alias("first_trial"),
-            F.max_by("last_trial", "last_ts").alias("last_trial"),
-            F.min("first_place").alias("first_place"),
-            F.max("last_place").alias("last_place"),
-        )
+    return merged_cells(number_pieces(pieces))
+
+
+def merged_cells(parts: DataFrame) -> DataFrame:
+    """Cells from parts of cells that carry one presence number."""
+    return parts.groupBy("tag", "presence", "configuration", "flow", "antenna").agg(
+        F.sum("n").alias("n"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.min_by("first_trial", "first_ts").alias("first_trial"),
+        F.max_by("last_trial", "last_ts").alias("last_trial"),
+        F.min("first_place").alias("first_place"),
+        F.max("last_place").alias("last_place"),
+        F.max("silence_s").alias("silence_s"),
     )
 
 
+def merge_presences(cells: DataFrame, gap_s: Column) -> DataFrame:
+    """Cells as they are under a longer gap threshold: presences after a silence of at most ``gap_s`` join the one before.
+
+    Every start under a longer threshold is a start under a shorter one, so the reads need not be looked at again.
+    """
+    through = Window.partitionBy("tag").orderBy("presence").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = F.when(F.col("silence_s") > gap_s, 1).otherwise(0)
+    return merged_cells(cells.withColumn("presence", F.sum(starts).over(through).cast("int")))
+
+
 def _with_presence_columns(cells: DataFrame, rules: StudyRules) -> DataFrame:
     """Attach the presence's first configuration, first and last flow, category and cull to each cell."""
     cfg_known = F.when(F.col("configuration").isNotNull(), F.col("first_ts"))

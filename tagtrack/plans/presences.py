@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtrack.functions.timecols import seconds_between
 from tagtrack.functions.timecols import minutes_between
 from tagtrack.operators.presences import classify_presences as classify
-from tagtrack.operators.presences import ruled_cells
+from tagtrack.operators.presences import kept_cells, measure_attempts, merge_presences, ruled_cells
 from tagtrack.plans.chain_sql import attempt_ctes, chain_ctes
 from tagtrack.plans.study import Study, cells, open_study
+from tagtrack.rules import ATTEMPT_RATE
 from tagtrack.sources.tables import excluded_everywhere, excluded_pairs
 
 CLASSIFY_COLUMNS = ("tag", "presence", "first_configuration", "flow_first", "flow_last", "category", "cull", "n_reads")
@@ -100,24 +103,17 @@ THRESHOLDS_S = (20, 30, 40, 60, 90, 120, 180, 300, 600, 1800)
 def threshold_sensitivity(spark: SparkSession, folder: str, thresholds=THRESHOLDS_S) -> DataFrame:
     """Presences, attempts and category 0 attempts when the gap threshold varies.
 
-    Lags do not depend on the threshold, so they are computed once. Each read
-    is then repeated once per threshold, with the threshold folded into the
-    tag key (tag * slots + index); every per-tag step of the chain then keeps
-    the thresholds apart, and the whole sweep is one job.
+    Reads are reduced once to the presences of the shortest threshold. Longer
+    thresholds only join neighbours among these, so the presence cells, not the
+    reads, are repeated for each threshold, which is folded into the tag key
+    (tag * slots + index) to keep the thresholds apart.
     """
-    from tagtrack.operators.presences import kept_cells, measure_attempts, presence_cells
-    from tagtrack.operators.sessions import detection_lags, mark_starts
-    from tagtrack.sources.tables import attempt_reads
-
     st = open_study(spark, folder)
     slots = 1 << max(1, (len(thresholds) - 1).bit_length())
     choices = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(t)).alias("t")) for i, t in enumerate(thresholds)])
-    lagged = detection_lags(attempt_reads(st.detections, st.excluded_tags), st.trials)
-    swept = lagged.select("*", F.explode(choices).alias("_thr")).withColumn(
-        "tag", F.col("tag") * slots + F.col("_thr.i")
-    )
-    marked = mark_starts(swept.drop("false_attempt"), gap=F.col("_thr.t"))
-    cells_ = presence_cells(marked)
+    finest = cells(st, replace(ATTEMPT_RATE, gap_s=float(min(thresholds))))
+    swept = finest.select("*", F.explode(choices).alias("_thr")).withColumn("tag", F.col("tag") * slots + F.col("_thr.i"))
+    cells_ = merge_presences(swept, F.col("_thr.t"))
     pairs = excluded_pairs(st.excluded_tags).select(
         "configuration", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("_i"), "tag"
     ).select((F.col("tag") * slots + F.col("_i")).alias("tag"), "configuration")

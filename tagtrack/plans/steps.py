@@ -9,6 +9,7 @@ starts).
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -66,8 +67,12 @@ def load_study_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def select_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    """The checked two-hour calendar used by the furthest-ascent product (copies collapsed)."""
-    return open_study(spark, folder, "trials_2hr").trials.select(*TRIAL_COLUMNS)
+    """Both checked calendars (copies collapsed), each trial with the products that are measured on it."""
+    measured = {"trials": "attempt_rate, video_clips", "trials_2hr": "max_ascent"}
+    return reduce(DataFrame.unionByName, [
+        open_study(spark, folder, name).trials.select(F.lit(name).alias("calendar"), F.lit(products).alias("products"), *TRIAL_COLUMNS)
+        for name, products in measured.items()
+    ])
 
 
 # Read-level filters and windows.

@@ -99,7 +99,10 @@ def test_tables_and_calendar(rows):
     assert dict(rows(steps.load_study_tables, "table", "rows")) == {
         "detections": 16, "log_files": 1, "trials": 7, "trials_2hr": 7, "cameras": 1, "antennas": 4, "fish": 6, "roster": 7,
         "excluded_tags": 2}
-    assert rows(steps.select_calendar, "trial", "trial_stop") == [(t, at(SHORTENED.get(t, z))) for t, _, z, *_ in CALENDAR]
+    whole = {(t, at(z)) for t, _, z, *_ in CALENDAR}
+    short = {(t, at(SHORTENED.get(t, z))) for t, _, z, *_ in CALENDAR}
+    expected = [("trials", "attempt_rate, video_clips", *r) for r in whole] + [("trials_2hr", "max_ascent", *r) for r in short]
+    assert rows(steps.select_calendar, "calendar", "products", "trial", "trial_stop") == sorted(expected)
 
 
 def test_reads_and_their_order(spark, folder, rows):
