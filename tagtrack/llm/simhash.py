@@ -25,8 +25,9 @@ from tagtrack.llm.components import connected_components
 
 #: Words in a shingle, and bits in which linked fingerprints may differ.
 SHINGLE, DISTANCE = 3, 3
-#: A bucket with more fingerprints than this is dealt out again by other bits.
-BUCKET = 50_000
+#: A bucket with more fingerprints than this is dealt out again by other bits, up to this many times. By then
+#: all but some 15 bits agree within a bucket, so its distinct fingerprints are few.
+BUCKET, DEALS = 50_000, 4
 #: Cost of sending a fingerprint to a bucket, in comparisons.
 SEND = 300
 
@@ -199,16 +200,16 @@ def near_links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     if total < 2:
         return prints.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b")).limit(0)
     dealt, out = deal(prints, masks_of(allocate(bit_counts(prints), total, distance))), []
-    for level in range(1, BITS // (distance + 1)):
+    for level in range(DEALS + 1):
         dealt = stored(dealt, "buckets")
         full = dealt.groupBy("bucket").count().where(F.col("count") > BUCKET).select("bucket")
-        full = stored(full, "full")
+        full = stored(full if level < DEALS else full.limit(0), "full")  # the last buckets are linked at any size
         sorted_ = dealt.join(full, "bucket", "left_anti").select("fingerprint", "bucket").repartition("bucket").sortWithinPartitions("bucket")
         out.append(sorted_.mapInArrow(partial(link, distance=distance), "a bigint, b bigint"))
         if full.isEmpty():
             break
-        # Of distance + 1 sets of bits one agrees; each level deals by other sets.
-        sets = [_mask(b for b in range(BITS) if (b // level + b) % (distance + 1) == k) for k in range(distance + 1)]
+        # Of distance + 1 sets of bits one agrees. All sets are of one size, and each level has others.
+        sets = [_mask(part.tolist()) for part in np.array_split(np.random.default_rng(level).permutation(BITS), distance + 1)]
         dealt = deal(dealt.join(full, "bucket", "left_semi"), sets)
     links = out[0]
     for more in out[1:]:

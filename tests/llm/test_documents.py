@@ -204,6 +204,30 @@ def test_near_duplicates_match_all_pairs(docs, pairs, monkeypatch):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("bucket,deals", [(simhash.BUCKET, simhash.DEALS), (60, simhash.DEALS), (1, 2)])
+def test_links_join_what_few_bits_tell_apart(spark, monkeypatch, bucket, deals):
+    """Planted fingerprints 1 to 4 bits from others, alone and in a crowd, against a look at all pairs."""
+    monkeypatch.setattr(simhash, "BUCKET", bucket)
+    monkeypatch.setattr(simhash, "DEALS", deals)
+    rng = random.Random(11)
+    flip = lambda p, n: p ^ sum(1 << b for b in rng.sample(range(64), n))
+    alone = [rng.getrandbits(64) for _ in range(200)]
+    prints = {*alone, *[flip(p, 1 + i % 4) for i, p in enumerate(alone)], *[flip(alone[0], rng.randint(1, 3)) for _ in range(150)]}
+    signed = lambda p: p - (1 << 64) if p >> 63 else p
+    near = lambda p, q: (p ^ q).bit_count() <= simhash.DISTANCE
+    group = {p: {p} for p in prints}
+    for p in prints:
+        for q in prints:
+            if near(p, q) and group[p] is not group[q]:
+                group[p] |= group[q]
+                for r in group[q]:
+                    group[r] = group[p]
+    links = simhash.near_links(spark.createDataFrame([(signed(p),) for p in prints], "fingerprint bigint"))
+    assert all(near(r.a % (1 << 64), r.b % (1 << 64)) for r in links.collect())
+    found = {r.node: r.component for r in connected_components(links).collect()}
+    assert found == {signed(p): min(map(signed, g)) for p, g in group.items() if len(g) > 1} and len(found) > 400
+
+
 def test_thresholds_cover_the_distance():
     rng = np.random.default_rng(1)
     bits = (rng.random((500, 64)) < np.linspace(0.02, 0.5, 64)).astype(float)
