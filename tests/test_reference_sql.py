@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tagtrack.plans import audits, chain_sql, company, dataset, logs, products, rates, reads
+from tagtrack.plans import audits, chain_sql, company, dataset, loads, logs, products, rates, reads
 from tagtrack.plans import attempts as attempt_queries
 from tagtrack.plans import presences as presence_queries
 
@@ -32,6 +32,8 @@ CASES = {
     "attempt_dataset": (dataset.attempt_dataset, dataset.ATTEMPT_DATASET_SQL),
     "shared_clips": (company.shared_clips, company.SHARED_CLIPS_SQL),
     "reach_passage": (company.reach_passage, company.REACH_PASSAGE_SQL),
+    "compact_read_store": (loads.compact_read_store, loads.COMPACT_READ_STORE_SQL),
+    "merge_detection_loads": (loads.merge_detection_loads, "SELECT DISTINCT * FROM detections"),
     "validate_fish_register": (audits.validate_fish_register, chain_sql.VALIDATE_FISH_REGISTER_SQL),
 }
 
