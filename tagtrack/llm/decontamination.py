@@ -8,6 +8,8 @@ begin before the text or end after it are dropped, and the others are compared w
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from tagtrack.llm.common import fresh, stored
 WINDOW = 10
 #: Windows that one pass over the documents looks up. They are sent to every task, at some 200 bytes each.
 BLOCK = 100_000
+#: Distinct words of all windows that are sent to every task when words are counted, at some 50 bytes each.
+VOCABULARY = 1_000_000
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -50,12 +54,14 @@ def rarest_words(docs: DataFrame, windows: DataFrame) -> DataFrame:
     Windows with a word that no document has can't occur and are left out.
     """
     parts = windows.select("words", "items", F.posexplode("words").alias("offset", "word")).withColumn("word", F.lower("word"))
-    vocabulary = parts.select(F.col("word").alias("known")).distinct()
-    counts = word_places(docs).join(F.broadcast(vocabulary), F.col("word") == F.col("known")).groupBy("known").count()
+    vocabulary = stored(parts.select(F.col("word").alias("known")).distinct(), "vocabulary")
+    words, known = word_places(docs), F.col("word") == F.col("known")
+    if vocabulary.count() <= VOCABULARY:
+        counts = F.broadcast(words.join(F.broadcast(vocabulary), known).groupBy("known").count())
+    else:
+        counts = words.groupBy("word").count().join(vocabulary, known).drop("word")
     order = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "word", "offset")
-    rarest = parts.join(counts, F.col("word") == F.col("known"), "left").groupBy("words").agg(
-        F.min(order).alias("rarest"), F.first("items").alias("items")
-    )
+    rarest = parts.join(counts, known, "left").groupBy("words").agg(F.min(order).alias("rarest"), F.first("items").alias("items"))
     return rarest.where("rarest.count > 0").select("words", "items", F.col("rarest.word").alias("rare"), F.col("rarest.offset").alias("offset"))
 
 
@@ -78,17 +84,13 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     Columns: ``doc_id``, ``text_hash``, ``n_hit`` (words inside any window found), ``items`` (their ids). Rows
     with equal id and text give one row. Null and empty texts, of documents or items, hold nothing; an item
-    without id still marks words. Items are taken in blocks, so there may be any number of them.
+    without id still marks words. Words are counted once; windows are then looked up in
+    blocks, so there may be any number of them.
     """
-    windows = stored(item_windows(items), "windows")
-    blocks = -(-windows.count() // BLOCK)
-    hits = None
-    for k in range(blocks):
-        block = windows.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == k) if blocks > 1 else windows
-        found = window_hits(docs, stored(rarest_words(docs, block), "rarest"))
-        hits = found if hits is None else hits.unionByName(found)
-    if hits is None:
-        hits = window_hits(docs, windows.select("words", "items", F.lit("").alias("rare"), F.lit(0).alias("offset")))
+    windows = stored(rarest_words(docs, stored(item_windows(items), "windows")), "rarest")
+    blocks = max(1, -(-windows.count() // BLOCK))
+    block = lambda k: windows.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == k) if blocks > 1 else windows
+    hits = reduce(DataFrame.unionByName, [window_hits(docs, block(k)) for k in range(blocks)])
     spans = hits.groupBy("key").agg(
         F.sort_array(F.collect_set(F.struct("start", (F.col("start") + F.col("n")).alias("end")))).alias("spans"),
         F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"),

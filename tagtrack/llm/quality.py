@@ -19,8 +19,8 @@ LEAST_WORDS, MOST_REPEATED = 50, 50
 LINE_SHARE, LINE_DOCUMENTS = 0.01, 20
 #: A document is depleted if boilerplate makes up more than this share of its words.
 MOST_BOILERPLATE = 0.8
-#: Decisions up to this number of rows are sent to all tasks (some 50 bytes a row); more are joined by a shuffle.
-BROADCAST_ROWS = 500_000
+#: Decisions of up to this size, with the lines they remove, are sent to all tasks; larger ones are joined by a shuffle.
+BROADCAST_BYTES = 50_000_000
 
 _INDEX_BITS = 31
 
@@ -129,7 +129,9 @@ def keep_good(docs: DataFrame) -> DataFrame:
     (name,) = fresh(docs, "verdict")
     verdict = F.col(name)
     found = found.select(F.struct("*").alias(name))
-    if found.count() <= BROADCAST_ROWS:
+    lines = F.coalesce(F.sum(F.greatest(F.size(verdict["removed"]), F.lit(0))), F.lit(0))
+    rows, hashes = found.agg(F.count(F.lit(1)), lines).head()
+    if 100 * rows + 8 * hashes <= BROADCAST_BYTES:
         found = F.broadcast(found)
     same = (
         F.col("doc_id").eqNullSafe(verdict["doc_id"])

@@ -265,6 +265,17 @@ def test_mix_reaches_targets_without_too_many_copies(spark, docs):
     assert mixing.mix_sources(docs).count() == docs.count() and mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_long_documents_are_made_up_for_by_short_ones(spark):
+    """Each source holds a few documents as long as all its others together; one has nothing else."""
+    rows = [(1000 * s + i, "w " * n, f"s{s}") for s in range(4) for i, n in enumerate([9000, 6000, 5500, 700, *range(20, 150)])]
+    rows += [(9000, "w " * 9000, "s9"), (9001, "w " * 2000, "s9")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    for seed in range(2):
+        by = mixing.mix_sources(docs, seed=seed).groupBy("source").agg(F.first("target").alias("target"), F.sum(F.col("size") * F.col("copies")).alias("taken")).collect()
+        missed = {r.source: abs(r.taken - r.target) for r in by}
+        assert missed.pop("s9") <= 4500 and max(missed.values()) < 150
+
+
 #: Made up for these tests: none of these addresses, numbers, keys or tokens is real.
 CLUES = ["a@b.co", "@", "1.2.3.4", "300.1.1.1", ".5", "4111 1111 1111 1111", "+1 (555) 010-2030", "é", " ", "7", "-", "secret", "=", "Token: abcdef", "AKIA", "ABCDEFGH12345678", "0123456789abcdef", "api_key"]
 
@@ -300,7 +311,8 @@ def test_check_digits_and_sums():
     assert secret_scan.find_secrets(f"ghp_{body}{secret_scan.check_sum(body)}".encode()) == [("checked", 0, 40)]
     assert secret_scan.find_secrets(f"ghp_{body}000000".encode()) == []
     assert pii.find_personal_data(b"IBAN GB82 WEST 1234 5698 7654 32")[-1] == ("iban", 5, 32)  # the standard's own example
-    assert pii.find_personal_data(b"ftp://me:word@host") [0][0] == "login"
+    for word in ("word", "à", "Åà"):
+        assert pii.find_personal_data(f"ftp://me:{word}@host".encode())[0][0] == "login"
 
 
 def test_license_places(spark):
