@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrack.llm.common import read_documents, stored
+from tagtrack.llm.common import fresh, read_documents, stored
 from tagtrack.llm.decontamination import drop_contaminated
 from tagtrack.llm.mixing import mix_sources
 from tagtrack.llm.quality import keep_good
@@ -32,8 +32,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats or leaves out documents so that each source has its share; copies are rows of their own."""
-    mixed = mix_sources(docs).where("copies > 0")
-    return mixed.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    own = [c for c in docs.columns if c.lower() in ("size", "source_size", "target", "copies")]
+    aside = dict(zip(own, fresh(docs, *own)))  # the mix gives these names to columns of its own
+    mixed = mix_sources(docs.withColumnsRenamed(aside)).where("copies > 0")
+    rows = mixed.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return rows.select(*[F.col(aside.get(c, c)).alias(c) for c in docs.columns])
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
