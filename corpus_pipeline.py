@@ -1,4 +1,8 @@
-"""Prepares a training corpus: drops poor, repeated and leaked documents, mixes the sources and cuts shards."""
+"""Prepares a training corpus: drops poor, repeated and leaked documents, mixes the sources and cuts shards.
+
+Every stage takes an empty table and passes it on, counts repeated rows each time unless it says otherwise, and
+keeps the documents' own columns whatever their names.
+"""
 
 from __future__ import annotations
 
@@ -16,22 +20,25 @@ from tagtrack.llm.simhash import drop_near_duplicates
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leaves out short, repetitive and boilerplate documents."""
+    """Leaves out short, repetitive and boilerplate documents, null and empty texts among them; null sources are one source."""
     return keep_good(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
+    """Keeps one document of each group of near copies, one row of it if rows repeat; null and empty texts are one group."""
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leaves out documents that quote benchmark items."""
+    """Leaves out documents that quote benchmark items; null and empty texts quote nothing, null items are in no text."""
     return drop_contaminated(docs, spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeats or leaves out documents so that each source has its share; copies are rows of their own."""
+    """Repeats or leaves out documents so that each source has its share; copies are rows of their own.
+
+    Null is a source like others. Null and empty texts have no words, so they don't count towards a share.
+    """
     own = [c for c in docs.columns if c.lower() in ("size", "source_size", "target", "copies")]
     aside = dict(zip(own, fresh(docs, *own)))  # the mix gives these names to columns of its own
     mixed = mix_sources(docs.withColumnsRenamed(aside)).where("copies > 0")
@@ -40,7 +47,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Gives every row its shard and its place there."""
+    """Gives every row its shard and its place there; null texts count as empty ones."""
     return shard_documents(docs)
 
 
