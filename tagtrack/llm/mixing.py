@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtrack.llm.common import fresh, let, plain_words
+from tagtrack.llm.common import fresh, let, plain_words, stored
 
 #: Weights of the sources in the order of their names, repeated as often as needed.
 WEIGHTS = (5, 2, 1)
@@ -97,7 +97,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, most: int = M
         part: F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(docs.count() // PART_ROWS + 1)),
     })
     cell = ["source", band, part]
-    cells = sized.groupBy(cell).agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
+    cells = stored(sized.groupBy(cell).agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size")), "size-bands")
     bands = cells.groupBy("source", F.col(band).alias("band")).agg(F.sum("n").alias("n"), F.sum("size").alias("size"))
     bands = bands.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("band", "n", "size")), asc=False).alias("bands"))
     targets = source_targets(cells.select("source", "size"), weights, most).withColumnRenamed("source", name)
