@@ -15,15 +15,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtrack.operators.likelihood import climb
+
 #: Slots that the times are dealt to.
 SLOTS = 2048
-#: Newton steps before the search for a maximum is given up.
-STEPS = 40
-#: Steps are small enough below this, in standard deviations of a term.
-CLOSE = 1e-9
-#: Least information an event must give in every direction. It vanishes where terms don't vary independently
-#: among rows at risk, and fades step by step where the likelihood grows for ever.
-SINGULAR = 1e-8
 
 
 @dataclass(frozen=True)
@@ -106,18 +101,8 @@ def fit_cox(rows: DataFrame, start: str, stop: str, event: str, terms: list[Colu
         "start", "stop", "event", slot("start").alias("slot_a"), slot("stop").alias("slot_b"),
         *[((F.col(c) - about[c]) / about[f"s{c}"]).alias(c) for c in names],
     )
-    beta = np.zeros(len(names))
-    best, gradient, information = likelihood(scaled, beta)
-    for _ in range(STEPS):
-        if not np.isfinite(information).all() or np.linalg.eigvalsh(information)[0] < SINGULAR * about.d:
-            return missing
-        step = np.linalg.solve(information, gradient)
-        if np.abs(step).max() < CLOSE:
-            errors = np.sqrt(np.linalg.inv(information).diagonal())
-            return CoxFit(about.n, about.d, (beta / spread).tolist(), (errors / spread).tolist())
-        value, new_gradient, new_information = likelihood(scaled, beta + step)
-        while not value >= best - 1e-9 * (1 + abs(best)) and np.abs(step).max() > CLOSE:  # too far: go half the way
-            step = step / 2
-            value, new_gradient, new_information = likelihood(scaled, beta + step)
-        beta, best, gradient, information = beta + step, value, new_gradient, new_information
-    return missing
+    top = climb(lambda beta: likelihood(scaled, beta), np.zeros(len(names)), about.d)
+    if top is None:
+        return missing
+    errors = np.sqrt(np.linalg.inv(top.information).diagonal())
+    return CoxFit(about.n, about.d, (top.at / spread).tolist(), (errors / spread).tolist())

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tagtrack.plans import audits, chain_sql, company, dataset, loads, logs, products, rates, reads
+from tagtrack.plans import audits, chain_sql, company, dataset, loads, logs, models, products, rates, reads
 from tagtrack.plans import attempts as attempt_queries
 from tagtrack.plans import presences as presence_queries
 
@@ -30,6 +30,7 @@ CASES = {
     "max_ascent": (products.max_ascent, chain_sql.MAX_ASCENT_SQL),
     "video_clips": (products.video_clips, chain_sql.VIDEO_CLIPS_SQL),
     "attempt_dataset": (dataset.attempt_dataset, dataset.ATTEMPT_DATASET_SQL),
+    "ascent_repeatability": (models.ascent_repeatability, models.ASCENT_REPEATABILITY_SQL),
     "shared_clips": (company.shared_clips, company.SHARED_CLIPS_SQL),
     "reach_passage": (company.reach_passage, company.REACH_PASSAGE_SQL),
     "compact_read_store": (loads.compact_read_store, loads.COMPACT_READ_STORE_SQL),
