@@ -1,9 +1,10 @@
 """Licence notices: a positional index of rare licence words, then the key phrases are verified.
 
-Every notice is a short word sequence. Of each notice the words that fewest documents contain become its
-anchors. A document is looked at closely only if it holds the anchors of a notice, and only at the places
-where all of them stand at the distances that the notice gives them. There the key phrase must match word
-for word; the share of the rest that matches gives the score.
+A notice is the name of a licence, its text or its file header, with a key phrase that no other licence has. The
+words of the key phrase that fewest documents contain become its anchors. A document is looked at closely only if it
+holds the anchors of a notice, and only at the places where all of them stand at the distances that the notice gives
+them. There the key phrase must match word for word. How much of the whole notice stands around it gives the score, so
+that a full text and a passing quotation can be told apart.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtrack.llm.common import map_texts
+from tagtrack.llm.license_texts import TEXTS
 
 
 @dataclass(frozen=True)
@@ -35,22 +37,12 @@ PHRASES = (
     Notice("cc-by", "cc by"),
     Notice("mit", "mit license"),
 )
-#: Sentences from the licence texts themselves.
-SENTENCES = (
-    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
-           "permission is hereby granted free of charge"),
-    Notice("bsd", "redistributions of source code must retain the above copyright notice this list of conditions",
-           "redistributions of source code must retain"),
-    Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee",
-           "permission to use copy modify and or distribute this software"),
-    Notice("mpl", "this source code form is subject to the terms of the mozilla public license",
-           "mozilla public license"),
-    Notice("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license",
-           "under the terms of the gnu general public license"),
-    Notice("cc-by", "this work is licensed under a creative commons attribution", "creative commons attribution"),
-)
+#: Licence texts and file headers.
+TEMPLATES = tuple(Notice(label, text, key) for label, key, text in TEXTS)
 #: Anchors of a notice.
 RARE_WORDS = 2
+#: Words in each run that is compared around a key phrase.
+RUN = 3
 
 #: Letters A-Z become lower case; other ASCII characters than letters and digits become spaces.
 _WORD_BYTES = bytes(
@@ -62,9 +54,13 @@ def license_words(text: bytes) -> list[bytes]:
     return text.translate(_WORD_BYTES).split()
 
 
+def word_runs(words: list[bytes]) -> set[tuple[bytes, ...]]:
+    return set(zip(*(words[i:] for i in range(RUN))))
+
+
 def document_frequency(docs: DataFrame, notices: Iterable[Notice]) -> dict[bytes, int]:
     """In how many documents each word of the notices stands; at most one number a word reaches the driver."""
-    wanted = frozenset(w for n in notices for w in n.words.encode().split())
+    wanted = frozenset(w for n in notices for w in license_words(n.words.encode()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[bytes] = Counter()
@@ -85,16 +81,17 @@ class NoticeIndex:
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         self.notices = []
         for i, notice in enumerate(notices):
-            words, key = notice.words.encode().split(), (notice.key or notice.words).encode().split()
+            words, key = license_words(notice.words.encode()), license_words((notice.key or notice.words).encode())
             key_at = next(k for k in range(len(words)) if words[k : k + len(key)] == key)
             rarest = sorted(range(key_at, key_at + len(key)), key=lambda k: (frequency.get(words[k], 0), words[k], k))
             anchors = rarest[:RARE_WORDS]
             for k in anchors:
                 self.postings[words[k]].append((i, k))
-            self.notices.append((words, key, key_at, len(anchors)))
+            self.notices.append((len(words), word_runs(words) if notice.key else None, key, key_at, len(anchors)))
 
     def find(self, text: bytes) -> tuple[int, list[tuple[int, int, float]]]:
-        """Number of words; for each place (notice, first word of its key phrase, share of its words found)."""
+        """Number of words; for each place (notice, first word of its key phrase, share of the notice
+        that stands around it)."""
         words = license_words(text)
         rare = self.postings.keys() & set(words)
         if not rare:
@@ -102,22 +99,24 @@ class NoticeIndex:
         votes = Counter((i, at - k) for at, w in enumerate(words) if w in rare for i, k in self.postings[w])
         places = []
         for (i, start), n in votes.items():
-            notice, key, key_at, anchors = self.notices[i]
+            length, runs, key, key_at, anchors = self.notices[i]
             at = start + key_at
             if n == anchors and at >= 0 and words[at : at + len(key)] == key:
-                there = sum(0 <= start + k < len(words) and words[start + k] == w for k, w in enumerate(notice))
-                places.append((i, at, there / len(notice)))
+                spare = length // 5  # for words put in or left out
+                there = runs and word_runs(words[max(start - spare, 0) : start + length + spare])
+                places.append((i, at, len(runs & there) / len(runs) if runs else 1.0))
         return len(words), sorted(places)
 
 
 _PLACES = pa.list_(pa.struct([("notice", pa.int64()), ("word", pa.int64()), ("score", pa.float64())]))
 
 
-def license_places(docs: DataFrame, notices: Iterable[Notice] = PHRASES + SENTENCES) -> DataFrame:
+def license_places(docs: DataFrame, notices: Iterable[Notice] = PHRASES + TEMPLATES) -> DataFrame:
     """Every place in every text where the key phrase of a notice stands.
 
     Columns: ``doc_id``, ``n_words``, ``places`` (``notice``: its number in ``notices``; ``word``: first word
-    of the key phrase, from 0; ``score``: share of the notice's words that stand there). One row comes out for
+    of the key phrase, from 0; ``score``: share of the notice's three-word runs that
+    stand around it, 1 for a name). One row comes out for
     each row in, repeated or not; null and empty texts have no words; other columns are ignored.
     """
     notices = tuple(notices)

@@ -44,7 +44,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that each document names or quotes."""
     found = licenses.license_places(read_documents(spark, folder))
-    names = F.array(*[F.lit(n.label) for n in licenses.PHRASES + licenses.SENTENCES])
+    names = F.array(*[F.lit(n.label) for n in licenses.PHRASES + licenses.TEMPLATES])
     labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: F.get(names, p.notice.cast("int"))))), ",")
     named = F.filter("places", lambda p: p.notice < len(licenses.PHRASES))
     return found.select(

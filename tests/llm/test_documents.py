@@ -317,7 +317,35 @@ def test_check_digits_and_sums():
 
 def test_license_places(spark):
     rows = ["The MIT License, or: mit license.", "mit mit der license", "under the GNU General Public License v3", None, "", "cc by-sa, CC-BY",
-            "Permission is hereby granted, free of charge, to any person"]
+            "Permission is hereby granted, free of charge, to any person obtaining a copy"]
     out = licenses.license_places(spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string")).collect()
-    found = {r.doc_id: [((licenses.PHRASES + licenses.SENTENCES)[p.notice].label, p.word) for p in r.places] for r in out}
+    found = {r.doc_id: [((licenses.PHRASES + licenses.TEMPLATES)[p.notice].label, p.word) for p in r.places] for r in out}
     assert found == {0: [("mit", 1), ("mit", 4)], 1: [], 2: [("gpl", 2)], 3: [], 4: [], 5: [("cc-by", 0), ("cc-by", 3)], 6: [("mit", 0)]}
+
+
+def test_license_places_match_a_scan_of_every_word(spark):
+    rng = random.Random(9)
+    parts = [n.key or n.words for n in licenses.PHRASES + licenses.TEMPLATES]
+    vocabulary = "gnu general public license apache cc by mit terms of the under mozilla über".split()
+    texts = [" ".join(rng.choice(parts) if rng.random() < 0.1 else rng.choice(vocabulary) for _ in range(rng.randint(0, 300))) for _ in range(60)]
+    expected = {}
+    for i, text in enumerate(texts):
+        words = text.split()
+        keys = [(n, p.split()) for n, p in enumerate(parts)]
+        expected[i] = sorted((n, at) for n, key in keys for at in range(len(words)) if words[at : at + len(key)] == key)
+    out = licenses.license_places(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {r.doc_id: [(p.notice, p.word) for p in r.places] for r in out} == expected
+
+
+def test_license_texts_score_by_how_much_of_them_stands_there(spark):
+    rows = []
+    for notice in licenses.TEMPLATES:
+        words = notice.words.split()
+        middle = len(words) // 3
+        rows += [notice.words, " ".join([*words[:middle], "Example", "Company", *words[middle:]]), notice.key]
+    out = licenses.license_places(spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string")).collect()
+    scores = {r.doc_id: {licenses.TEMPLATES[p.notice - len(licenses.PHRASES)].label: p.score for p in r.places if p.notice >= len(licenses.PHRASES)} for r in out}
+    for i, notice in enumerate(licenses.TEMPLATES):
+        assert scores[3 * i][notice.label] == 1.0
+        assert scores[3 * i + 1].get(notice.label, 1.0) > 0.5  # the words put in may split a short key phrase
+        assert scores[3 * i + 2][notice.label] < 0.8
