@@ -14,7 +14,7 @@ from tagtrack.plans.chain_sql import REGISTER_CTES
 from tagtrack.plans.study import open_study
 from tagtrack.session import run_folder
 from tagtrack.sources.sinks import write_and_reload
-from tagtrack.sources.tables import distinct_reads, distinct_trials, excluded_everywhere, read_table
+from tagtrack.sources.tables import READ_KEY, distinct_reads, distinct_trials, excluded_everywhere, read_table, readable_reads
 
 HOUR_US = 3_600_000_000
 
@@ -110,11 +110,20 @@ def hot_tags(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
 
 def approx_distinct_tags(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
     """Per day and antenna: estimated distinct tags (HyperLogLog) and exact distinct reads."""
-    d = read_table(spark, folder, "detections").where(F.col("tag").isNotNull() & F.col("ts").isNotNull())
-    return d.groupBy(F.to_date("ts").alias("day"), "antenna").agg(
-        F.approx_count_distinct("tag", rsd).alias("tags_est"),
-        F.count_distinct("source_file", "line_no").alias("reads"),
-    )
+    return approx_tags_of(readable_reads(read_table(spark, folder, "detections")), rsd)
+
+
+def approx_tags_of(reads: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """``tags_est`` and ``reads`` per day and antenna.
+
+    A sketch takes kilobytes, so there is one for each day and antenna. Reads are made distinct apart from that.
+    """
+    d = reads.withColumn("day", F.to_date("ts"))
+    tags = d.groupBy("day", "antenna").agg(F.approx_count_distinct("tag", rsd).alias("tags_est"))
+    distinct = d.select("day", "antenna", *READ_KEY).where(F.col("source_file").isNotNull() & F.col("line_no").isNotNull()).distinct()
+    counts = distinct.groupBy(F.col("day").alias("_day"), F.col("antenna").alias("_antenna")).agg(F.count(F.lit(1)).alias("reads"))
+    same = (F.col("day") == F.col("_day")) & F.col("antenna").eqNullSafe(F.col("_antenna"))
+    return tags.join(counts, same, "left").select("day", "antenna", "tags_est", F.coalesce("reads", F.lit(0)).alias("reads"))
 
 
 def _timed_reads(spark: SparkSession, folder: str) -> DataFrame:

@@ -227,3 +227,13 @@ def test_estimated_tag_counts_are_close(spark, data_dir):
     found = {(r.day, r.antenna): r.tags_est for r in audits.approx_distinct_tags(spark, folder).collect()}
     errors = sorted(abs(found[k] - len(tags)) / len(tags) for k, tags in exact.items())
     assert found.keys() == exact.keys() and errors[-1] <= 0.15 and errors[int(0.95 * len(errors))] <= 0.05
+
+
+def test_tag_counts_keep_one_sketch_a_day_and_antenna(spark):
+    # A made-up day: 3 tags, 5 reads of which one was loaded twice.
+    found = b.reads(spark, [(1, "09:00:00", 1), (2, "09:00:01", 1), (2, "09:00:02", 1), (3, "09:00:03", 2), (1, "10:00:00", 2)])
+    counts = audits.approx_tags_of(found.unionByName(found.where("line_no = 4")))
+    assert sorted((r.antenna, r.tags_est, r.reads) for r in counts.collect()) == [(1, 2, 3), (2, 2, 2)]
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct" in line]
+    assert sketches and not any("line_no" in line for line in sketches)
