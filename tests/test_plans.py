@@ -6,6 +6,9 @@ import contextlib
 import io
 import os
 
+import builders as b
+
+from tagtrack.operators.sessions import BUCKET, detection_lags
 from tagtrack.plans.products import attempt_rate_table
 from tagtrack.plans.study import open_study
 
@@ -19,3 +22,15 @@ def test_chain_plan_is_jvm_side_and_hash_joined(spark):
     for banned in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
         assert banned not in plan
     assert "Window" in plan
+
+
+def test_reads_that_lie_together_by_tag_are_dealt_out_by_hour(spark):
+    reads = b.reads(spark, [(1, f"{hour:02}:00:00", 1) for hour in range(24)]).repartition("tag")
+    plan = detection_lags(reads)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(tag" in line]
+    assert BUCKET in dealt[0]
+
+
+def test_last_reads_of_an_hour_are_found_without_sorting_all_reads(spark):
+    plan = detection_lags(b.reads(spark, [(1, "09:00:00", 1)]))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
