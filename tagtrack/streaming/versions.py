@@ -67,7 +67,7 @@ class VersionedReads:
 
     def _write(self, rows: DataFrame, entries: DataFrame) -> None:
         number = (self._log().agg(F.max(BATCH)).head()[0] or 0) + 1
-        write_table(rows.hint("rebalance").sortWithinPartitions(SINCE), f"{self.root}/data/{number}")
+        write_table(rows.sortWithinPartitions(SINCE), f"{self.root}/data/{number}")
         _write_batch(entries, f"{self.root}/log", number)
 
     def apply(self, rows: DataFrame) -> int:

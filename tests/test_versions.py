@@ -6,6 +6,8 @@ import random
 from datetime import datetime, timedelta
 
 import builders as b
+from tagtrack.sources.sinks import write_table
+from tagtrack.streaming import versions
 from tagtrack.streaming.versions import VersionedReads
 
 T0 = datetime(2024, 5, 1)
@@ -55,3 +57,11 @@ def test_folders_stay_few(spark, tmp_path):
         store.merge()
     assert len(store.segments()) == 2 and store.read().count() == 17
     assert VersionedReads(spark, str(tmp_path / "none")).read().count() == 0
+
+
+def test_small_loads_are_written_without_a_second_shuffle(spark, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(versions, "write_table", lambda df, path: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or write_table(df, path))
+    store = versions.VersionedReads(spark, str(tmp_path / "versions"))
+    assert store.apply(b.reads(spark, [(1, "09:00:00", 1), (1, "09:00:05", 2)])) == 1
+    assert len(plans) == 1 and "Rebalance" not in plans[0] and store.read().count() == 2
