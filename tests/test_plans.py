@@ -9,8 +9,9 @@ import os
 import builders as b
 
 from tagtrack.operators.sessions import BUCKET, detection_lags
+from tagtrack.plans import study
 from tagtrack.plans.products import attempt_rate_table
-from tagtrack.plans.study import open_study
+from tagtrack.plans.study import cells, open_study
 
 
 def test_chain_plan_is_jvm_side_and_hash_joined(spark):
@@ -34,3 +35,12 @@ def test_reads_that_lie_together_by_tag_are_dealt_out_by_hour(spark):
 def test_last_reads_of_an_hour_are_found_without_sorting_all_reads(spark):
     plan = detection_lags(b.reads(spark, [(1, "09:00:00", 1)]))._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_more_reads_take_more_tasks_not_larger_ones(spark, monkeypatch, tmp_path):
+    for name, table in b.hand_study_tables(spark).items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    monkeypatch.setattr(study, "READS_PER_TASK", 0.01)  # 12 reads
+    plan = cells(open_study(spark, str(tmp_path)))._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(tag" in line and ", 1200)" in line]
+    assert len(dealt) == 3 and sum(BUCKET in line for line in dealt) == 1  # pieces, reads, last reads of each hour
