@@ -2,23 +2,26 @@
 
 The partial likelihood needs, at every time with an event, sums over all rows then at risk. A row is at risk
 from after its start to its stop, so a sum at time t is what stops at t or later less what starts at t or
-later: a running total from the last time backwards. Rows are first added up by time. Times are then dealt
-to slots; totals run within each slot, and whole slots are added from a table of slot totals. One Newton step is
-one pass over the rows and brings one row to the driver.
+later: a running total from the last time backwards. Starts and stops are put in order once and kept, cut into
+stretches of time. One Newton step is two passes over them that move no rows: the first adds up each stretch, the
+second runs the totals within each, from the sums of those after it. Only these sums reach the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtrack.operators.likelihood import climb
 
-#: Slots that the times are dealt to.
-SLOTS = 2048
+#: Starts and stops in one stretch of time, which a task holds in memory.
+ENDS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -31,52 +34,67 @@ class CoxFit:
     std_error: list[float] | None
 
 
-def _products(terms: int) -> list[tuple[int, int]]:
-    return [(i, j) for i in range(terms) for j in range(i, terms)]
+def _ends(rows: DataFrame, names: list[str], tasks: int) -> DataFrame:
+    """Starts and stops of all rows from the last to the first, in ``tasks`` stretches of time that ``part`` numbers.
 
+    ``sign`` is 1 for a stop and -1 for a start, ``d`` is 1 for an event. Events come after all else at their time. They
+    stay together, while many rows that stop at one time without an event can fill several stretches.
+    """
+    ends = F.explode(F.array(
+        F.struct(F.col("stop").alias("t"), F.lit(1.0).alias("sign"), F.col("event").cast("double").alias("d")),
+        F.struct(F.col("start").alias("t"), F.lit(-1.0).alias("sign"), F.lit(0.0).alias("d")),
+    ))
+    mixed = F.pmod(F.xxhash64("start", "stop", *names), F.lit(1 << 30))
+    ends = rows.select(ends.alias("end"), *names, mixed.alias("mixed")).select("end.*", *names, "mixed")
+    order = [F.desc("t"), F.when(F.col("d") > 0, -1).otherwise(F.col("mixed")).desc()]
+    dealt = ends.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    return dealt.select(F.spark_partition_id().alias("part"), "t", "sign", "d", *names)
 
-def _sum_of(columns: list[str]) -> list[Column]:
-    return [F.sum(c).alias(c) for c in columns]
 
+def _per_part(ends: DataFrame, part: Callable[[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> dict[int, np.ndarray]:
+    """The sums that ``part`` finds from number, times, signs, events and terms of each stretch."""
 
-def likelihood(rows: DataFrame, beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """Log partial likelihood at ``beta`` with its gradient and information; tied events after Breslow.
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        whole = [f for f in frames if len(f)]
+        if whole:
+            a = np.concatenate([f.to_numpy(float) for f in whole])
+            with np.errstate(all="ignore"):  # what is not finite is told by the sums
+                yield pd.DataFrame({"part": [int(a[0, 0])], "sums": [part(int(a[0, 0]), a[:, 1], a[:, 2], a[:, 3], a[:, 4:])]})
 
-    ``rows`` has slot_a, start, slot_b, stop, event and x0, x1, ... .
-    """
+    return {p: np.array(v) for p, v in ends.mapInPandas(run, "part int, sums array<double>").collect()}
+
+
+def _at_risk(x: np.ndarray, w: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Sums of w, w x and w x x' over the rows from each cut to the next."""
+    products = [np.add.reduceat(x * (w * column)[:, None], cuts) for column in x.T]
+    return np.column_stack([np.add.reduceat(w, cuts), np.add.reduceat(x * w[:, None], cuts), *products])
+
+
+def likelihood(ends: DataFrame, beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Log partial likelihood at ``beta`` with its gradient and information; tied events after Breslow."""
     n = len(beta)
-    x = [F.col(f"x{i}") for i in range(n)]
-    risk = F.exp(sum((F.lit(float(b)) * c for b, c in zip(beta, x)), F.lit(0.0)))
-    names = ["w", *[f"w{i}" for i in range(n)], *[f"w{i}_{j}" for i, j in _products(n)]]
-    ends = F.explode(F.array(
-        F.struct(F.col("slot_b").alias("slot"), F.col("stop").alias("t"), F.lit(1.0).alias("sign"), F.col("event").alias("d")),
-        F.struct(F.col("slot_a").alias("slot"), F.col("start").alias("t"), F.lit(-1.0).alias("sign"), F.lit(0).alias("d")),
-    ))
-    p = rows.withColumn("risk", risk).select("*", ends.alias("end")).select("end.slot", "end.t", "end.d", (F.col("end.sign") * F.col("risk")).alias("w"), *x)
-    p = p.select("*", *[(F.col("w") * c).alias(f"w{i}") for i, c in enumerate(x)], *[(F.col("w") * x[i] * x[j]).alias(f"w{i}_{j}") for i, j in _products(n)])
-    own = [F.sum(F.col("d") * c).alias(f"e{i}") for i, c in enumerate(x)]
-    times = p.groupBy("slot", "t").agg(F.sum("d").alias("d"), *own, *_sum_of(names))
-
-    later = Window.orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)  # one row a slot
-    slots = times.groupBy("slot").agg(*_sum_of(names))
-    slots = slots.select("slot", *[F.coalesce(F.sum(c).over(later), F.lit(0.0)).alias(f"all_{c}") for c in names])
-    here = Window.partitionBy("slot").orderBy(F.desc("t")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    times = times.select("slot", "d", *[f"e{i}" for i in range(n)], *[F.sum(c).over(here).alias(c) for c in names])
-    at = times.where("d > 0").join(slots, "slot").select("d", *[f"e{i}" for i in range(n)], *[(F.col(c) + F.col(f"all_{c}")).alias(c) for c in names])
-
-    mean = [F.col(f"w{i}") / F.col("w") for i in range(n)]
-    total = at.agg(
-        F.sum(-F.col("d") * F.log("w")).alias("log"),
-        *_sum_of([f"e{i}" for i in range(n)]),
-        *[F.sum(F.col("d") * m).alias(f"m{i}") for i, m in enumerate(mean)],
-        *[F.sum(F.col("d") * (F.col(f"w{i}_{j}") / F.col("w") - mean[i] * mean[j])).alias(f"i{i}_{j}") for i, j in _products(n)],
-    ).head().asDict()
-    total = {k: np.nan if v is None else v for k, v in total.items()}
-    events = np.array([total[f"e{i}"] for i in range(n)])
-    information = np.zeros((n, n))
-    for i, j in _products(n):
-        information[i, j] = information[j, i] = total[f"i{i}_{j}"]
-    return total["log"] + float(events @ beta), events - np.array([total[f"m{i}"] for i in range(n)]), information
+
+    def whole(_, t, sign, d, x):
+        return _at_risk(x, sign * np.exp(x @ beta), np.array([0]))[0]
+
+    later, so_far = {}, np.zeros(1 + n + n * n)
+    for p, sums in sorted(_per_part(ends, whole).items()):
+        later[p], so_far = so_far, so_far + sums
+
+    def events(p, t, sign, d, x):
+        last = np.flatnonzero((d > 0) & np.append(t[1:] != t[:-1], True))  # of the events at one time
+        if not len(last):
+            return np.zeros(1 + n + n * n)
+        upto = slice(0, last[-1] + 1)
+        cuts = np.append(0, last[:-1] + 1)
+        risk = later[p] + _at_risk(x[upto], (sign * np.exp(x @ beta))[upto], cuts).cumsum(axis=0)
+        tied, w = np.add.reduceat(d[upto], cuts), risk[:, 0]
+        mean = risk[:, 1 : 1 + n] / w[:, None]
+        information = (tied / w) @ risk[:, 1 + n :] - ((mean * tied[:, None]).T @ mean).ravel()
+        return np.concatenate([[d @ (x @ beta) - tied @ np.log(w)], d @ x - tied @ mean, information])
+
+    total = sum(_per_part(ends, events).values())
+    return total[0], total[1 : 1 + n], total[1 + n :].reshape(n, n)
 
 
 def fit_cox(rows: DataFrame, start: str, stop: str, event: str, terms: list[Column]) -> CoxFit:
@@ -84,24 +102,24 @@ def fit_cox(rows: DataFrame, start: str, stop: str, event: str, terms: list[Colu
 
     Standard errors come from the inverse observed information. Without events, with terms that don't vary
     independently among rows at risk, or where the likelihood grows for ever, there is no unique finite
-    maximum. ``rows`` is read once for each step, so pass a written table.
+    maximum. ``rows`` is read twice, so pass a written table.
     """
     data = rows.select(F.col(start).alias("start"), F.col(stop).alias("stop"), F.col(event).alias("event"), *[t.cast("double").alias(f"x{i}") for i, t in enumerate(terms)])
     names = [f"x{i}" for i in range(len(terms))]
     about = data.agg(
-        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("event"), F.lit(0)).alias("d"), F.min("start").alias("a"), F.max("stop").alias("b"),
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("event"), F.lit(0)).alias("d"),
         *[F.avg(c).alias(c) for c in names], *[F.stddev_pop(c).alias(f"s{c}") for c in names],
     ).head()
     missing = CoxFit(about.n, about.d, None, None)
     if not about.d or any(about[f"s{c}"] < 1e-12 * (1 + abs(about[c])) for c in names):
         return missing
     spread = np.array([about[f"s{c}"] for c in names])
-    slot = lambda t: F.floor((F.col(t) - about.a) / max(about.b - about.a, 1e-9) * SLOTS).cast("int")
-    scaled = data.select(
-        "start", "stop", "event", slot("start").alias("slot_a"), slot("stop").alias("slot_b"),
-        *[((F.col(c) - about[c]) / about[f"s{c}"]).alias(c) for c in names],
-    )
-    top = climb(lambda beta: likelihood(scaled, beta), np.zeros(len(names)), about.d)
+    scaled = data.select("start", "stop", "event", *[((F.col(c) - about[c]) / about[f"s{c}"]).alias(c) for c in names])
+    ends = _ends(scaled, names, ceil(2 * about.n / ENDS_PER_TASK)).persist()
+    try:
+        top = climb(lambda beta: likelihood(ends, beta), np.zeros(len(names)), about.d)
+    finally:
+        ends.unpersist()
     if top is None:
         return missing
     errors = np.sqrt(np.linalg.inv(top.information).diagonal())

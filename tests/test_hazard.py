@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tagtrack.operators import hazard
 from tagtrack.operators.hazard import fit_cox
 
 SCHEMA = "start double, stop double, event int, a double, b double, c double"
@@ -52,6 +53,15 @@ def test_matches_risk_sets_with_ties(spark, seed):
     np.testing.assert_allclose(found.std_error, errors, rtol=1e-7)
 
 
+def test_ties_count_alike_when_many_tasks_share_the_times(spark, monkeypatch):
+    monkeypatch.setattr(hazard, "ENDS_PER_TASK", 40)
+    rows = intervals(4)
+    coef, errors = plain_fit(rows)
+    found = fit(spark, rows)
+    np.testing.assert_allclose(found.coef, coef, rtol=1e-7, atol=1e-9)
+    np.testing.assert_allclose(found.std_error, errors, rtol=1e-7)
+
+
 def test_no_unique_finite_maximum(spark):
     rows = intervals(3, 60)
     only_with_a = [(s, t, int(e and a), a, b, c) for s, t, e, a, b, c in rows]
