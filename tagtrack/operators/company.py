@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtrack.functions.timecols import seconds_between, time_bucket
+from tagtrack.operators.sessions import deal
 
 #: Width of the time slots in which stretches are looked up.
 SLOT_S = 300
@@ -33,15 +34,16 @@ def _in_view(clips: DataFrame, others: DataFrame) -> DataFrame:
     )
 
 
-def shared_time(clips: DataFrame, others: DataFrame) -> DataFrame:
+def shared_time(clips: DataFrame, others: DataFrame, tasks: int | None = None) -> DataFrame:
     """``tag``, ``clip``, ``others`` and ``shared_s`` of every clip that has company.
 
     ``clips`` has tag, clip (a number within the tag), start and stop; ``others`` has tag, start and stop. Ends
     belong to both. ``others`` counts distinct other tags that share an instant with the clip; ``shared_s`` is
     the length of the clip that they cover together. Stretches that overlap or touch are merged, so none
-    counts twice; single instants count as company but cover no time.
+    counts twice; single instants count as company but cover no time. ``tasks`` is the number of tasks that merge
+    them; Spark chooses it if left out.
     """
-    pairs = _in_view(clips, others)
+    pairs = deal(_in_view(clips, others), tasks, "tag", "clip")
     earlier = Window.partitionBy("tag", "clip").orderBy("_a", "_b").rowsBetween(Window.unboundedPreceding, -1)
     new_from = F.greatest("_a", F.coalesce(F.max("_b").over(earlier), F.col("_a")))
     added = pairs.withColumn("_new", F.greatest(seconds_between(new_from, F.col("_b")), F.lit(0.0)))

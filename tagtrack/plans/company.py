@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tagtrack.operators.company import share_of, shared_time
 from tagtrack.operators.passage import passage_estimates
 from tagtrack.operators.presences import classify_presences
+from tagtrack.operators.sessions import deal
 from tagtrack.plans.chain_sql import attempt_ctes, chain_ctes
 from tagtrack.plans.products import video_clip_table
 from tagtrack.plans.study import attempts, cells, open_study
@@ -19,10 +20,11 @@ def shared_clips(spark: SparkSession, folder: str) -> DataFrame:
     """Per video clip: other tagged fish in view, and the share of the clip that shows any of them."""
     study = open_study(spark, folder)
     found = write_and_reload(cells(study), run_folder(spark, "presence_cells"))  # both sides start from it
+    found = deal(found, study.tasks, "tag")
     clips = video_clip_table(study, seen=found).select("tag", "presence", "trial", "attempt_start", "attempt_stop")
     seen = classify_presences(found).select("tag", F.col("start_ts").alias("start"), F.col("stop_ts").alias("stop"))
     named = clips.select("tag", F.col("presence").alias("clip"), F.col("attempt_start").alias("start"), F.col("attempt_stop").alias("stop"))
-    company = shared_time(named, seen).withColumnRenamed("clip", "presence")
+    company = shared_time(named, seen, study.tasks).withColumnRenamed("clip", "presence")
     shared_s = F.coalesce("shared_s", F.lit(0.0))
     return clips.join(company, ["tag", "presence"], "left").select(
         "tag", "presence", "trial", "attempt_start", "attempt_stop", F.coalesce("others", F.lit(0)).alias("others"),

@@ -56,3 +56,9 @@ def test_first_and_last_antenna_of_reads_at_one_instant(spark):
     tables["detections"] = reads(spark, [(1, "09:10:00", 3), (1, "09:10:00", 1), (1, "09:10:05", 2), (1, "09:10:09", 5), (1, "09:10:09", 4)])
     (a,) = attempts(study_from_frames(spark, tables)).collect()
     assert (a.first_antenna, a.last_antenna) == (3, 4)
+
+
+def test_company_is_merged_in_as_many_tasks_as_asked_for(spark):
+    c = spark.createDataFrame([(1, 1, at(0), at(9))], "tag bigint, clip int, start timestamp_ntz, stop timestamp_ntz")
+    plan = shared_time(c, c.drop("clip"), 1200)._jdf.queryExecution().executedPlan().toString()
+    assert ", 1200)" in plan
