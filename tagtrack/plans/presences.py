@@ -11,9 +11,12 @@ from tagtrack.functions.timecols import seconds_between
 from tagtrack.functions.timecols import minutes_between
 from tagtrack.operators.presences import classify_presences as classify
 from tagtrack.operators.presences import kept_cells, measure_attempts, merge_presences, ruled_cells
+from tagtrack.operators.sessions import deal
 from tagtrack.plans.chain_sql import attempt_ctes, chain_ctes
 from tagtrack.plans.study import Study, cells, open_study
 from tagtrack.rules import ATTEMPT_RATE
+from tagtrack.session import run_folder
+from tagtrack.sources.sinks import write_and_reload
 from tagtrack.sources.tables import excluded_everywhere, excluded_pairs
 
 CLASSIFY_COLUMNS = ("tag", "presence", "first_configuration", "flow_first", "flow_last", "category", "cull", "n_reads")
@@ -103,22 +106,24 @@ THRESHOLDS_S = (20, 30, 40, 60, 90, 120, 180, 300, 600, 1800)
 def threshold_sensitivity(spark: SparkSession, folder: str, thresholds=THRESHOLDS_S) -> DataFrame:
     """Presences, attempts and category 0 attempts when the gap threshold varies.
 
-    Reads are reduced once to the presences of the shortest threshold. Longer
+    Reads are reduced once to the presences of the shortest threshold, which are
+    written since both presences and attempts are counted from them. Longer
     thresholds only join neighbours among these, so the presence cells, not the
-    reads, are repeated for each threshold, which is folded into the tag key
-    (tag * slots + index) to keep the thresholds apart.
+    reads, are repeated for each threshold. They are dealt out by tag before that,
+    and the threshold is folded into the presence number (presence * slots + index),
+    so the copies never move.
     """
     st = open_study(spark, folder)
     slots = 1 << max(1, (len(thresholds) - 1).bit_length())
     choices = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(t)).alias("t")) for i, t in enumerate(thresholds)])
     finest = cells(st, replace(ATTEMPT_RATE, gap_s=float(min(thresholds))))
-    swept = finest.select("*", F.explode(choices).alias("_thr")).withColumn("tag", F.col("tag") * slots + F.col("_thr.i"))
-    cells_ = merge_presences(swept, F.col("_thr.t"))
-    pairs = excluded_pairs(st.excluded_tags).select(
-        "configuration", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("_i"), "tag"
-    ).select((F.col("tag") * slots + F.col("_i")).alias("tag"), "configuration")
-    att = measure_attempts(kept_cells(cells_, pairs), st.trials)
-    index = (F.col("tag") % slots).cast("int").alias("_i")
+    finest = write_and_reload(finest, run_folder(spark, "presence_cells"))
+    dealt = deal(finest, st.tasks * len(thresholds), "tag")
+    swept = dealt.select("*", F.explode(choices).alias("_thr")).select("*", F.col("_thr.i").alias("_i"))
+    cells_ = merge_presences(swept, F.col("_thr.t"), "_i")
+    cells_ = cells_.withColumn("presence", F.col("presence").cast("bigint") * slots + F.col("_i")).drop("_i")
+    att = measure_attempts(kept_cells(cells_, excluded_pairs(st.excluded_tags)), st.trials)
+    index = (F.col("presence") % slots).cast("int").alias("_i")
     n_pres = cells_.select("tag", "presence").distinct().groupBy(index).agg(F.count(F.lit(1)).alias("presences"))
     n_att = att.groupBy(index).agg(
         F.count(F.lit(1)).alias("attempts"), F.count(F.when(F.col("category") == 0, 1)).alias("category_0")

@@ -10,6 +10,7 @@ import builders as b
 
 from tagtrack.operators.sessions import BUCKET, detection_lags
 from tagtrack.plans import study
+from tagtrack.plans.presences import threshold_sensitivity
 from tagtrack.plans.products import attempt_rate_table
 from tagtrack.plans.study import cells, open_study
 
@@ -44,3 +45,11 @@ def test_more_reads_take_more_tasks_not_larger_ones(spark, monkeypatch, tmp_path
     plan = cells(open_study(spark, str(tmp_path)))._jdf.queryExecution().executedPlan().toString()
     dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(tag" in line and ", 1200)" in line]
     assert len(dealt) == 3 and sum(BUCKET in line for line in dealt) == 1  # pieces, reads, last reads of each hour
+
+
+def test_reads_are_sessionized_once_for_all_thresholds(spark, tmp_path):
+    for name, table in b.hand_study_tables(spark).items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    found = threshold_sensitivity(spark, str(tmp_path), (20, 40, 600))
+    assert "source_file" not in found._jdf.queryExecution().optimizedPlan().toString()  # a column of reads only
+    assert [r.presences for r in found.orderBy("threshold_s").collect()] == [5, 4, 4]
