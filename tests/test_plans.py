@@ -7,9 +7,10 @@ import io
 import os
 
 import builders as b
+import pytest
 
 from tagtrack.operators.sessions import BUCKET, detection_lags
-from tagtrack.plans import study
+from tagtrack.plans import attempts, products, study
 from tagtrack.plans.presences import threshold_sensitivity
 from tagtrack.plans.products import attempt_rate_table
 from tagtrack.plans.study import cells, open_study
@@ -47,6 +48,24 @@ def test_more_reads_take_more_tasks_not_larger_ones(spark, monkeypatch, tmp_path
     assert len(dealt) == 3 and sum(BUCKET in line for line in dealt) == 1  # pieces, reads, last reads of each hour
 
 
+@pytest.mark.parametrize("query", [
+    attempts.attempt_metrics,
+], ids=lambda query: query.__name__)
+def test_reports_on_attempts_order_more_reads_in_more_tasks(spark, monkeypatch, tmp_path, query):
+    tables = b.hand_study_tables(spark)
+    tables["trials_2hr"] = tables["trials"]
+    tables["cameras"] = spark.createDataFrame([(2, b.ts("2024-01-01", "09:00:00"))], b.CAMERAS)
+    tables["antennas"] = spark.createDataFrame([(1, 0.0), (4, 3.0)], b.ANTENNAS)
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    monkeypatch.setattr(study, "READS_PER_TASK", 0.01)  # 12 reads
+    for module in (attempts, products):
+        monkeypatch.setattr(module, "write_and_reload", lambda df, *_: df)  # the plan then shows the steps before it too
+    plan = query(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    ordered = [line for line in plan.splitlines() if "Exchange hashpartitioning(tag" in line and BUCKET in line and "source_file" not in line]
+    assert ordered and all(", 1200)" in line for line in ordered)
+
+
 def test_reads_are_sessionized_once_for_all_thresholds(spark, tmp_path):
     for name, table in b.hand_study_tables(spark).items():
         table.write.parquet(f"{tmp_path}/{name}.parquet")
