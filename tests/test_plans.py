@@ -10,7 +10,7 @@ import builders as b
 import pytest
 
 from tagtrack.operators.sessions import BUCKET, detection_lags
-from tagtrack.plans import attempts, products, study
+from tagtrack.plans import attempts, products, steps, study
 from tagtrack.plans.presences import threshold_sensitivity
 from tagtrack.plans.products import attempt_rate_table
 from tagtrack.plans.study import cells, open_study
@@ -50,6 +50,7 @@ def test_more_reads_take_more_tasks_not_larger_ones(spark, monkeypatch, tmp_path
 
 @pytest.mark.parametrize("query", [
     attempts.attempt_metrics,
+    steps.antenna_distance,
 ], ids=lambda query: query.__name__)
 def test_reports_on_attempts_order_more_reads_in_more_tasks(spark, monkeypatch, tmp_path, query):
     tables = b.hand_study_tables(spark)
