@@ -59,6 +59,7 @@ def test_more_reads_take_more_tasks_not_larger_ones(spark, monkeypatch, tmp_path
     attempts.dmax_distribution,
     attempts.fastest_ascents,
     products.video_clips,
+    steps.join_cameras,
 ], ids=lambda query: query.__name__)
 def test_reports_on_attempts_order_more_reads_in_more_tasks(spark, monkeypatch, tmp_path, query):
     tables = b.hand_study_tables(spark)
